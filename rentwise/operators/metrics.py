@@ -27,11 +27,10 @@ METRIC_COLUMNS = [
 
 
 def customer_totals(facts: DataFrame, as_of: AsOf) -> DataFrame:
-    """Counts, sums, rounded averages, last-year figures and the newest rental."""
+    """Counts, sums, rounded averages and last-year figures (fixed-width buffers,
+    so one hash aggregate with map-side partial aggregation)."""
     recent = F.col("rental_date") >= one_year_before(as_of)
     cents = F.col("amount") * 100
-    newest = F.max_by(F.struct("title", "category", "rental_date", "amount"),
-                      F.struct("rental_date", "rental_id"))
     agg = facts.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("is_overdue")).alias("overdue"),
@@ -41,14 +40,10 @@ def customer_totals(facts: DataFrame, as_of: AsOf) -> DataFrame:
         F.sum("length").alias("length_sum"), F.count("length").alias("length_n"),
         F.count_if(recent).alias("last_year_rental_count"),
         F.sum(F.when(recent, F.col("amount"))).alias("last_year_sum"),
-        newest.alias("newest"),
     )
     return agg.select(
         "customer_id",
         F.expr("(100 * overdue) div n").cast("long").alias("overdue_score"),
-        F.concat(F.col("newest.title"), F.lit(" ("), F.col("newest.category"), F.lit(")"))
-        .alias("last_rental_film"),
-        F.col("newest.rental_date").alias("last_rental_date"),
         F.coalesce("amount_sum", F.lit(0)).cast(MONEY).alias("lifetime_value"),
         F.col("n").cast("long").alias("total_rental_count"),
         rounded_mean(F.col("days_sum") * 100, F.col("days_n")).alias("average_rental_duration"),
@@ -56,21 +51,26 @@ def customer_totals(facts: DataFrame, as_of: AsOf) -> DataFrame:
         rounded_mean(F.col("length_sum") * 100, F.col("length_n")).alias("average_film_duration"),
         F.col("last_year_rental_count").cast("long").alias("last_year_rental_count"),
         F.coalesce("last_year_sum", F.lit(0)).cast(MONEY).alias("last_year_payments_sum"),
-        F.col("newest.amount").cast(MONEY).alias("last_payment"),
+    )
+
+
+def newest_rental(facts: DataFrame) -> DataFrame:
+    """Each customer's newest rental as ``title (category)``, its date and amount.
+
+    A row-number cut at 1, which Spark limits per task before the shuffle.
+    """
+    return ranking.latest_rentals(facts, 1).select(
+        "customer_id",
+        F.concat(F.col("title"), F.lit(" ("), F.col("category"), F.lit(")")).alias("last_rental_film"),
+        F.col("rental_date").alias("last_rental_date"),
+        F.col("amount").cast(MONEY).alias("last_payment"),
     )
 
 
 def customer_metrics(facts: DataFrame, film_cast: DataFrame, as_of: AsOf) -> DataFrame:
     """The metrics view: one row per customer with rows in the facts."""
     totals = customer_totals(facts, as_of)
-    out = (totals
-           .join(ranking.favourite_store(facts).select("customer_id", "most_recent_store"), "customer_id", "left")
-           .join(ranking.favourite_categories(facts), "customer_id", "left")
-           .join(ranking.favourite_title(facts).select("customer_id", "most_recent_film_title"),
-                 "customer_id", "left")
-           .join(ranking.favourite_actor(facts, film_cast).select("customer_id", "most_recent_film_actor"),
-                 "customer_id", "left")
-           .join(ranking.favourite_year(facts).select("customer_id", "most_recent_film_year"),
-                 "customer_id", "left")
+    out = (totals.join(newest_rental(facts), "customer_id", "left")
+           .join(ranking.favourite_labels(facts, film_cast), "customer_id", "left")
            .withColumn("last_refresh_date", as_of_literal(as_of)))
     return out.select(*METRIC_COLUMNS)

@@ -160,3 +160,52 @@ def recency_rank(current: DataFrame, num_partitions: int | None = None) -> DataF
                          ["part", "customer_id"], "inner")
     return ranked.select("rental_id", "customer_id", "rental_date",
                          (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).alias("recency"))
+
+
+# Favourites computed together: (kind, label column, how many ranks).
+FAVOURITE_KINDS = [
+    ("store", ["most_recent_store"]),
+    ("category", CATEGORY_LABELS),
+    ("title", ["most_recent_film_title"]),
+    ("actor", ["most_recent_film_actor"]),
+    ("year", ["most_recent_film_year"]),
+]
+
+
+def favourite_labels(facts: DataFrame, film_cast: DataFrame) -> DataFrame:
+    """All favourite labels of every customer in one aggregation.
+
+    Each fact row is expanded into (kind, value) pairs -- its store, category,
+    title and release year, and one pair per cast member of its film (one
+    null pair when the film has no cast) -- so a single partial-then-final
+    aggregation and a single ranking window serve all five favourites.
+    Cast names are pre-collected per film from the fixed-size cast table.
+    """
+    names = film_cast.groupBy("film_id").agg(
+        F.collect_list(full_name("first_name", "last_name", trim=True)).alias("actor_names"))
+    no_num = F.lit(None).cast("long")
+    pairs = F.array(
+        F.struct(F.lit("store").alias("kind"), F.col("store").alias("value"), no_num.alias("num")),
+        F.struct(F.lit("category").alias("kind"), F.col("category").alias("value"), no_num.alias("num")),
+        F.struct(F.lit("title").alias("kind"), F.col("title").alias("value"), no_num.alias("num")),
+        F.struct(F.lit("year").alias("kind"), F.col("release_year").cast("string").alias("value"),
+                 F.col("release_year").cast("long").alias("num")),
+    )
+    cast_names = F.coalesce(F.col("actor_names"), F.array(F.lit(None).cast("string")))
+    actors = F.transform(cast_names, lambda n: F.struct(
+        F.lit("actor").alias("kind"), n.alias("value"), F.lit(None).cast("long").alias("num")))
+    exploded = (facts.select("customer_id", "rental_date", "film_id", "store", "category", "title",
+                             "release_year")
+                .join(names, "film_id", "left")
+                .select("customer_id", "rental_date", F.inline(F.concat(pairs, actors))))
+    groups = exploded.groupBy("customer_id", "kind", "value", "num").agg(
+        F.count(F.lit(1)).alias("rental_count"), F.max("rental_date").alias("last_rental_date"))
+    w = Window.partitionBy("customer_id", "kind").orderBy(
+        F.desc("rental_count"), F.desc("last_rental_date"), F.asc_nulls_last("num"), F.asc_nulls_last("value"))
+    ranked = groups.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 3)
+    label = annotated_label("value", "rental_count")
+    cols = []
+    for kind, labels in FAVOURITE_KINDS:
+        for i, name in enumerate(labels):
+            cols.append(F.max(F.when((F.col("kind") == kind) & (F.col("rank") == i + 1), label)).alias(name))
+    return ranked.groupBy("customer_id").agg(*cols)

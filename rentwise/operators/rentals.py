@@ -7,8 +7,8 @@ Shuffle plan (the rentals extract is the largest table):
 * payment totals aggregate on ``rental_id`` too, so the two sides meet in a
   join that reuses that partitioning.
 * film, copy and store lookups are pre-joined into one dimension keyed by
-  ``inventory_id``; those tables are fixed-size, so Spark's size-checked
-  broadcast applies and the facts are never shuffled for them.
+  ``inventory_id``; those tables are fixed-size, so the dimension is
+  broadcast after a row-count check and the facts are never shuffled for it.
 * the active-renter filter is a left-semi join on ``customer_id``; renters
   grow with the data, so it may become a sort-merge join, where adaptive skew
   handling splits the corporate account's hot partition.
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.labels import format_address, full_name
+from rentwise.operators.dimensions import bounded_broadcast
 from rentwise.functions.numbers import whole_days
 from rentwise.functions.time import AsOf, as_of_literal
 
@@ -33,20 +34,29 @@ MONEY = "decimal(18,2)"
 def current_rentals(rentals: DataFrame) -> DataFrame:
     """One row per ``rental_id``: the version with the greatest ``last_update``.
 
-    Rows equal in (rental_id, last_update) are copies, so taking the maximum of
-    a struct led by ``last_update`` picks the current version exactly.
-    Nothing else is repaired.  Idempotent.
+    Rows equal in (rental_id, last_update) are copies, so taking each column's
+    value at the greatest ``last_update`` (``max_by``, which keeps nulls such
+    as an open rental's return date) picks the current version exactly.  All
+    aggregation buffers are fixed-width, so Spark plans a hash aggregate with
+    map-side partial aggregation.  Nothing else is repaired.  Idempotent.
     """
     rest = [c for c in RENTAL_COLUMNS if c not in ("rental_id", "last_update")]
-    latest = F.max(F.struct("last_update", *rest)).alias("v")
-    return rentals.groupBy("rental_id").agg(latest).select(
-        "rental_id", *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.last_update").alias("last_update"),
-    ).select(*RENTAL_COLUMNS)
+    return (rentals.groupBy("rental_id")
+            .agg(*[F.max_by(c, "last_update").alias(c) for c in rest],
+                 F.max("last_update").alias("last_update"))
+            .select(*RENTAL_COLUMNS))
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
-    """Per ``rental_id``: number and sum of distinct payments (repeats count once)."""
-    distinct = payments.groupBy("rental_id", "payment_id").agg(F.first("amount").alias("amount"))
+    """Per ``rental_id``: number and sum of distinct payments (repeats count once).
+
+    Payments are hash-partitioned by ``rental_id`` once; both the de-duplication
+    by ``(rental_id, payment_id)`` and the per-rental totals then run on that
+    partitioning without a second shuffle, and the result is already laid out
+    for the join with the current rentals on ``rental_id``.
+    """
+    distinct = (payments.select("rental_id", "payment_id", "amount").repartition("rental_id")
+                .groupBy("rental_id", "payment_id").agg(F.first("amount").alias("amount")))
     return distinct.groupBy("rental_id").agg(
         F.count(F.lit(1)).alias("payment_count"),
         F.sum("amount").cast(MONEY).alias("paid"),
@@ -91,7 +101,12 @@ def rental_durations(current: DataFrame, inventory: DataFrame, films: DataFrame,
 
 def store_labels(stores: DataFrame, addresses: DataFrame, cities: DataFrame,
                  countries: DataFrame, staff: DataFrame) -> DataFrame:
-    """One display label per store, plus its manager's name and e-mail."""
+    """One display label per store, plus its manager's name and e-mail.
+
+    Stores are a fixed-size table while addresses grow with the renters, so
+    the (size-checked) stores side is broadcast and the addresses are only
+    streamed past it.
+    """
     geo = (addresses.select("address_id", "address", "district", "city_id")
            .join(cities.select("city_id", "city", "country_id"), "city_id", "left")
            .join(countries.select("country_id", "country"), "country_id", "left"))
@@ -99,8 +114,8 @@ def store_labels(stores: DataFrame, addresses: DataFrame, cities: DataFrame,
         F.col("staff_id").alias("manager_staff_id"),
         full_name("first_name", "last_name").alias("manager_name"),
         F.col("email").alias("manager_email"))
-    out = (stores.select("store_id", "manager_staff_id", "address_id")
-           .join(geo, "address_id", "left")
+    small = bounded_broadcast(stores.select("store_id", "manager_staff_id", "address_id"))
+    out = (geo.join(small, "address_id", "right")
            .join(managers, "manager_staff_id", "left"))
     return out.select(
         "store_id",
@@ -119,7 +134,7 @@ def copy_dimension(inventory: DataFrame, films: DataFrame, labels: DataFrame) ->
                              F.col("rental_duration").alias("allowance"), "rental_rate")
     return (inventory.select("inventory_id", "film_id", "store_id")
             .join(film_cols, "film_id", "left")
-            .join(labels.select("store_id", F.col("label").alias("store")), "store_id", "left")
+            .join(bounded_broadcast(labels.select("store_id", F.col("label").alias("store"))), "store_id", "left")
             .select("inventory_id",
                     # A copy whose film is missing has no film attributes at all.
                     F.when(F.col("title").isNotNull() | F.col("allowance").isNotNull(), F.col("film_id"))
@@ -145,7 +160,7 @@ def rental_facts(current: DataFrame, payments: DataFrame, inventory: DataFrame,
     Each rental keeps exactly one row: payments are aggregated per rental
     before the join, and actors are not joined here.
     """
-    dims = copy_dimension(inventory, films, labels)
+    dims = bounded_broadcast(copy_dimension(inventory, films, labels))
     active = active_renters(renters).select("customer_id")
     facts = (current.select("rental_id", "rental_date", "inventory_id", "customer_id", "return_date")
              .join(active, "customer_id", "left_semi")
