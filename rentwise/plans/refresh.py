@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rentwise.functions.time import AsOf
 from rentwise.plans.views import DEFAULT_AS_OF, RentalViews
 from rentwise.sources.snapshots import SnapshotStore
+from rentwise.sources.storage import run_folder
 
 VIEW_NAMES = ("customer_profile", "last_rentals", "customer_metrics")
 REPORT_SCHEMA = ("view string, row_count long, previous_refresh timestamp_ntz, last_refresh timestamp_ntz, "
@@ -68,3 +69,10 @@ def require_fresh(report: DataFrame) -> None:
 
 def latest_snapshot(spark: SparkSession, base: str, view: str) -> DataFrame | None:
     return SnapshotStore(spark, f"{base.rstrip('/')}/{view}").read()
+
+
+def refresh_customer_views(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                           previous: dict[str, datetime | None] | None = None,
+                           base: str | None = None) -> DataFrame:
+    """Refresh the three views into ``base`` (a fresh run folder by default); the report."""
+    return refresh_views(spark, root, base or run_folder(spark, "views"), as_of, previous or {})

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the rental and payment change extracts."""
