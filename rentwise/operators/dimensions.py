@@ -1,12 +1,16 @@
 """Size-checked broadcast of lookup tables.
 
 Spark broadcasts a join side on its own only when its size estimate is under
-``spark.sql.autoBroadcastJoinThreshold``; for a lookup built from several
-joins that estimate is inflated, so the large fact side would be shuffled to
-meet a table of a few thousand rows.  ``bounded_broadcast`` measures the
-lookup (one small job over fixed-size tables) and broadcasts it only when it
-is within a row bound; beyond the bound the join stays a regular shuffle join
-(with adaptive skew handling).
+``spark.sql.autoBroadcastJoinThreshold``.  For a lookup built from several
+joins that estimate is the product of the inputs' sizes, so the large fact
+side would be shuffled to meet a table of a few thousand rows.
+
+``bounded_broadcast`` checks the lookup against a bound that needs no job:
+the total size of the files it reads, from the file system's metadata.  The
+lookups built here join fixed-size tables on unique keys, so they hold no more
+rows than their largest input; under the bound the lookup is broadcast,
+beyond it the join stays a regular shuffle join (with adaptive skew
+handling).
 """
 
 from __future__ import annotations
@@ -14,11 +18,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a lookup table that may be sent to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bytes of input files a broadcast lookup may read.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads (file-system metadata only)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its inputs total at most ``max_bytes``, else ``df`` unchanged."""
+    return F.broadcast(df) if input_bytes(df) <= max_bytes else df

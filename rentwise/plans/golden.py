@@ -29,7 +29,7 @@ class GoldenRun:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> "GoldenRun":
-        return cls(RentalViews.open(spark, root, as_of))
+        return cls(RentalViews.open(spark, root, as_of).share_facts())
 
     @cached_property
     def candidates(self) -> DataFrame:

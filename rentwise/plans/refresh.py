@@ -6,15 +6,14 @@ is complete.  The report compares each view's new stamp with its previous
 one; ``require_fresh`` fails the run when a view is stale so that later jobs
 (the record upsert) do not start on old data.
 
-The rental facts feed two of the views, so they are persisted for the run
-instead of being recomputed per view.
+The rental facts feed two of the views, so they are materialized once for
+the run instead of being recomputed per view.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,28 +35,23 @@ def refresh_views(spark: SparkSession, root: str, base: str, as_of: AsOf = DEFAU
                   previous: dict[str, datetime | None] | None = None) -> DataFrame:
     """Write new snapshots of the three views under ``base/<view>``; return the report."""
     previous = previous or {}
-    views = RentalViews.open(spark, root, as_of)
-    facts = views.facts.persist(StorageLevel.MEMORY_AND_DISK)
-    views.__dict__["facts"] = facts
+    views = RentalViews.open(spark, root, as_of).share_facts()
     frames = {"customer_profile": views.profile, "last_rentals": views.last_rentals,
               "customer_metrics": views.metrics}
     rows = []
-    try:
-        for name in VIEW_NAMES:
-            store = SnapshotStore(spark, f"{base.rstrip('/')}/{name}")
-            version = store.write(frames[name], sort_within=["customer_id"])
-            stats = store.read(version=version).agg(
-                F.count(F.lit(1)).alias("n"), F.max("last_refresh_date").alias("stamp")).first()
-            prev = previous.get(name)
-            if stats["n"] == 0:
-                status = "empty"
-            elif prev is not None and stats["stamp"] == prev:
-                status = "stale"
-            else:
-                status = "refreshed"
-            rows.append((name, stats["n"], prev, stats["stamp"], status))
-    finally:
-        facts.unpersist()
+    for name in VIEW_NAMES:
+        store = SnapshotStore(spark, f"{base.rstrip('/')}/{name}")
+        version = store.write(frames[name], sort_within=["customer_id"])
+        stats = store.read(version=version).agg(
+            F.count(F.lit(1)).alias("n"), F.max("last_refresh_date").alias("stamp")).first()
+        prev = previous.get(name)
+        if stats["n"] == 0:
+            status = "empty"
+        elif prev is not None and stats["stamp"] == prev:
+            status = "stale"
+        else:
+            status = "refreshed"
+        rows.append((name, stats["n"], prev, stats["stamp"], status))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

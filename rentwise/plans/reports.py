@@ -64,7 +64,7 @@ def last_rentals(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) ->
 
 def customer_metrics(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Behaviour view: totals, averages, last rental and favourites per active renter."""
-    return RentalViews.open(spark, root, as_of).metrics
+    return RentalViews.open(spark, root, as_of).share_facts().metrics
 
 
 def category_frequency(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -2,8 +2,10 @@
 
 ``RentalViews`` holds the lazily built DataFrames of one run (one folder of
 source tables and one ``as_of``).  Using the same DataFrame objects for every
-view lets Spark reuse identical exchanges inside a plan; jobs that write
-several views persist or snapshot the shared facts explicitly.
+view keeps one definition per run.  Column pruning gives each consumer of the
+facts its own projection, so Spark cannot share their shuffles across
+consumers; jobs that derive several results from the facts call
+``share_facts()`` to compute them once (see ``sources.storage.materialize``).
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentwise.functions.time import AsOf
 from rentwise.operators import customers, metrics, ranking, rentals
+from rentwise.sources.storage import materialize
 from rentwise.sources.tables import Catalog
 
 # Run time used by the path-level entry points when none is given: midnight
@@ -25,6 +28,7 @@ class RentalViews:
     def __init__(self, catalog: Catalog, as_of: AsOf = DEFAULT_AS_OF):
         self.catalog = catalog
         self.as_of = as_of
+        self.shared = False
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> "RentalViews":
@@ -42,8 +46,14 @@ class RentalViews:
     @cached_property
     def facts(self) -> DataFrame:
         c = self.catalog
-        return rentals.rental_facts(self.current, c.payments, c.inventory, c.films, c.renters,
-                                    self.store_labels, self.as_of)
+        facts = rentals.rental_facts(self.current, c.payments, c.inventory, c.films, c.renters,
+                                     self.store_labels, self.as_of)
+        return materialize(facts, "facts") if self.shared else facts
+
+    def share_facts(self) -> "RentalViews":
+        """Materialize the facts once for a job that derives several results from them."""
+        self.shared = True
+        return self
 
     @cached_property
     def profile(self) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,3 +25,21 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run of one job."""
     return f"{shared_root(spark)}/rentwise-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for plans that read it several times.
+
+    Column pruning gives each consumer of a shared sub-plan a different
+    projection, so Spark cannot reuse its shuffles; materializing it once
+    avoids recomputing (and re-shuffling) it per consumer.  Uses a reliable
+    checkpoint when the session names a checkpoint folder, else a Parquet
+    table written to a fresh run folder under the shared root; either
+    survives the loss of executors.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
