@@ -34,6 +34,10 @@ def input_bytes(df: DataFrame) -> int:
     return total
 
 
+def is_bounded(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    return input_bytes(df) <= max_bytes
+
+
 def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``broadcast(df)`` when its inputs total at most ``max_bytes``, else ``df`` unchanged."""
-    return F.broadcast(df) if input_bytes(df) <= max_bytes else df
+    return F.broadcast(df) if is_bounded(df, max_bytes) else df

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.labels import format_address, full_name
-from rentwise.operators.dimensions import bounded_broadcast
+from rentwise.operators.dimensions import bounded_broadcast, is_bounded
 from rentwise.functions.numbers import whole_days
 from rentwise.functions.time import AsOf, as_of_literal
 
@@ -103,19 +103,24 @@ def store_labels(stores: DataFrame, addresses: DataFrame, cities: DataFrame,
                  countries: DataFrame, staff: DataFrame) -> DataFrame:
     """One display label per store, plus its manager's name and e-mail.
 
-    Stores are a fixed-size table while addresses grow with the renters, so
-    the (size-checked) stores side is broadcast and the addresses are only
-    streamed past it.
+    Stores are a fixed-size table while addresses grow with the renters.  The
+    addresses are first cut down to the stores' own addresses by a semi-join
+    against the (size-checked, broadcast) store keys; that leaves at most one
+    address per store (addresses are unique by id), so the result can be
+    broadcast back to the stores without a shuffle of the address table.
     """
-    geo = (addresses.select("address_id", "address", "district", "city_id")
-           .join(cities.select("city_id", "city", "country_id"), "city_id", "left")
-           .join(countries.select("country_id", "country"), "country_id", "left"))
+    keys = stores.select("store_id", "manager_staff_id", "address_id")
+    bounded = is_bounded(keys)
+    small = F.broadcast(keys) if bounded else keys
+    store_addresses = (addresses.select("address_id", "address", "district", "city_id")
+                       .join(small.select("address_id"), "address_id", "left_semi")
+                       .join(cities.select("city_id", "city", "country_id"), "city_id", "left")
+                       .join(countries.select("country_id", "country"), "country_id", "left"))
     managers = staff.select(
         F.col("staff_id").alias("manager_staff_id"),
         full_name("first_name", "last_name").alias("manager_name"),
         F.col("email").alias("manager_email"))
-    small = bounded_broadcast(stores.select("store_id", "manager_staff_id", "address_id"))
-    out = (geo.join(small, "address_id", "right")
+    out = (small.join(F.broadcast(store_addresses) if bounded else store_addresses, "address_id", "left")
            .join(managers, "manager_staff_id", "left"))
     return out.select(
         "store_id",
