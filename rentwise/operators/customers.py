@@ -1,9 +1,10 @@
 """Customer profile: renters with their address, geography and home-store manager.
 
 Renters and addresses grow with the data; cities, countries, stores and staff
-are fixed-size lookups.  The address join is the only one that can need a
-shuffle at scale, and it is keyed by ``address_id`` (one address per renter),
-so it is not skewed.
+are fixed-size lookups (the store-manager lookup is broadcast after a size
+check).  The address join is the only one that can need a shuffle at scale,
+and it is keyed by ``address_id`` (one address per renter), so it is not
+skewed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.labels import format_address
 from rentwise.functions.time import AsOf, as_of_literal
+from rentwise.operators.dimensions import bounded_broadcast
 
 PROFILE_COLUMNS = [
     "customer_id", "first_name", "last_name", "is_active", "address", "district", "city",
@@ -41,7 +43,7 @@ def customer_dimensions(renters: DataFrame, addresses: DataFrame, cities: DataFr
     out = (renters.select("customer_id", "store_id", "first_name", "last_name", "address_id", "email",
                           "active")
            .join(geo, "address_id", "left")
-           .join(assistants, "store_id", "left"))
+           .join(bounded_broadcast(assistants), "store_id", "left"))
     return out.select(
         "customer_id", "first_name", "last_name",
         F.coalesce(F.col("active") == 1, F.lit(False)).alias("is_active"),

@@ -29,14 +29,18 @@ def record_features(records: DataFrame) -> DataFrame:
 
 def segment_customers(spark: SparkSession, collection: SnapshotStore, models: SnapshotStore,
                       threshold: float = 0.5, k: int = 4, seed: int = 42,
-                      descriptions: dict[str, str] | None = None) -> DataFrame:
-    """Score every stored record and write its tier back; returns ``id, name, category_description``."""
+                      descriptions: dict[str, str] | None = None, exact_limit: int | None = None) -> DataFrame:
+    """Score every stored record and write its tier back; returns ``id, name, category_description``.
+
+    The gate's silhouette is exact unless ``exact_limit`` is given and the
+    collection holds more records than that (see ``segment.mean_silhouette``).
+    """
     records = collection.read().select(*SEGMENT_FIELDS)
     features = record_features(records).persist()
     try:
         stored_model = models.read()
         stored = segment.centroids_from_table(stored_model) if stored_model is not None else None
-        result = segment.gated_scoring(features, stored, threshold, k, seed)
+        result = segment.gated_scoring(features, stored, threshold, k, seed, exact_limit=exact_limit)
         if result.model == "retrained":
             models.write(segment.centroid_table(spark, result.centroids))
         tiers = segment.assign_tiers(records, result.labels, descriptions)
