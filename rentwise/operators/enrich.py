@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentwise.functions.time import AsOf
 from rentwise.operators.mutate import update_from
@@ -60,6 +61,22 @@ def geocode_misses(cities: DataFrame, countries: DataFrame, gazetteer: DataFrame
     return pending_cities(cities, countries).join(found, "city_id", "left_anti")
 
 
+# Typed layout of a coordinate change set.
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("city_id", T.LongType()), T.StructField("longitude", T.DoubleType()),
+    T.StructField("latitude", T.DoubleType()),
+])
+
+
+def staged_changes(changes: DataFrame, view: str | None = None) -> DataFrame:
+    """Conform a change set to its typed layout (column order and types) and
+    optionally expose it to SQL as a temporary view."""
+    staged = changes.to(CHANGE_SCHEMA)
+    if view:
+        staged.createOrReplaceTempView(view)
+    return staged
+
+
 def enrich_coordinates(cities: DataFrame, countries: DataFrame, gazetteer: DataFrame,
                        as_of: AsOf) -> DataFrame:
     """The cities table after one enrichment run.
@@ -68,6 +85,6 @@ def enrich_coordinates(cities: DataFrame, countries: DataFrame, gazetteer: DataF
     ``last_update = as_of``; every other row is unchanged.  Each city is
     resolved at most once, so the change set's keys are unique by construction.
     """
-    found = geocode_lookup(cities, countries, gazetteer)
+    found = staged_changes(geocode_lookup(cities, countries, gazetteer))
     return update_from(cities, found, "city_id", ["latitude", "longitude"],
                        flags={"is_set": True}, stamp="last_update", as_of=as_of)

@@ -323,3 +323,17 @@ def test_payload_kinds_flatten_and_total(spark):
                      "obj": "object", "f": "number", "monthlyBreakdown": "array"}
     assert rows(payloads.flatten_breakdown(df), "position") == [(3, 0, "2024-01", 2), (3, 1, "2024-02", 5)]
     assert rows(payloads.breakdown_total(df)) == [(3, 7)]
+
+
+def test_standardize_uses_population_deviation(spark):
+    df = spark.createDataFrame([(i, float(x), 5.0) for i, x in enumerate([0, 2, 4, 6])], "id long, x double, c double")
+    out = [tuple(r)[1:] for r in segment.standardize(df, ["x", "c"]).orderBy("id").collect()]
+    assert [round(x, 4) for x, _ in out] == [-1.3416, -0.4472, 0.4472, 1.3416]
+    assert all(c == 0.0 for _, c in out)
+
+
+def test_staged_changes_conform_layout(spark):
+    raw = spark.createDataFrame([(1.5, 2, 3.5)], "latitude double, city_id int, longitude double")
+    staged = enrich.staged_changes(raw, "coordinate_changes")
+    assert staged.columns == ["city_id", "longitude", "latitude"]
+    assert spark.sql("SELECT city_id FROM coordinate_changes").first()[0] == 2
