@@ -30,6 +30,17 @@ def test_valid_and_rejected_partition_the_profile(spark, run):
     assert all(e[0] == sorted(set(e[0])) and e[0] for e in errors)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rejects_match_reference_sql(spark, folder):
+    import os
+    from rentwise.plans.golden_sql import GOLDEN_RECORD_REJECTS_SQL
+    from tests.compare import assert_same, duck
+    root = data_dir(folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} data")
+    assert_same(golden.golden_record_rejects(spark, root), duck(root), GOLDEN_RECORD_REJECTS_SQL)
+
+
 def test_records_follow_their_rules(run):
     recs = run.valid.collect()
     for r in recs:
