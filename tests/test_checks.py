@@ -32,3 +32,20 @@ def test_check_matches_reference_sql(spark, folder, fn, sql):
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} data")
     assert_same(fn(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_violation_counts_of_every_table(spark, folder):
+    from pyspark.sql import functions as F
+
+    from rentwise.operators import quality
+    from rentwise.plans.jobs_sql import _PER_TABLE
+    root = data_dir(folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} data")
+    tables = checks.source_tables(spark, root)
+    want = {r[0]: (r[2], r[3]) for r in duck(root).sql(_PER_TABLE).fetchall()}
+    for name in want:
+        got = quality.violating_rows(name, tables).agg(
+            F.count(F.lit(1)), F.count_if("_violates")).first()
+        assert (got[0], got[1]) == want[name], name

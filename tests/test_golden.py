@@ -41,6 +41,19 @@ def test_rejects_match_reference_sql(spark, folder):
     assert_same(golden.golden_record_rejects(spark, root), duck(root), GOLDEN_RECORD_REJECTS_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_job_reports_match_reference_sql(spark, folder, scratch_dir):
+    import os
+    from rentwise.plans.jobs_sql import REFRESH_CUSTOMER_VIEWS_SQL, TABLE_MIGRATION_SQL
+    from tests.compare import assert_same, duck
+    root = data_dir(folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} data")
+    con = duck(root)
+    assert_same(refresh.refresh_views(spark, root, f"{scratch_dir}/views"), con, REFRESH_CUSTOMER_VIEWS_SQL)
+    assert_same(migration.migrate(spark, root, f"{scratch_dir}/target"), con, TABLE_MIGRATION_SQL)
+
+
 def test_records_follow_their_rules(run):
     recs = run.valid.collect()
     for r in recs:
