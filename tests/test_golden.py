@@ -54,6 +54,17 @@ def test_job_reports_match_reference_sql(spark, folder, scratch_dir):
     assert_same(migration.migrate(spark, root, f"{scratch_dir}/target"), con, TABLE_MIGRATION_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_features_match_reference_sql(spark, folder):
+    import os
+    from rentwise.plans.segmentation_sql import SEGMENTATION_FEATURES_SQL
+    from tests.compare import assert_same, duck
+    root = data_dir(folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} data")
+    assert_same(segmentation.segmentation_features(spark, root), duck(root), SEGMENTATION_FEATURES_SQL)
+
+
 def test_records_follow_their_rules(run):
     recs = run.valid.collect()
     for r in recs:
