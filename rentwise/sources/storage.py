@@ -32,14 +32,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     Column pruning gives each consumer of a shared sub-plan a different
     projection, so Spark cannot reuse its shuffles; materializing it once
-    avoids recomputing (and re-shuffling) it per consumer.  Uses a reliable
-    checkpoint when the session names a checkpoint folder, else a Parquet
-    table written to a fresh run folder under the shared root; either
-    survives the loss of executors.
+    avoids recomputing (and re-shuffling) it per consumer.  The result is a
+    Parquet table in a fresh folder under the shared root (the session's
+    checkpoint folder when set): it survives the loss of executors, and each
+    consumer reads only its own columns, with file statistics for planning.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = run_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
