@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentwise.operators import quality
 from rentwise.sources.tables import TABLES, Catalog
@@ -58,8 +57,3 @@ def remaining_after_cascade(spark: SparkSession, root: str, staff_ids: tuple[int
     ids = spark.createDataFrame([(int(i),) for i in staff_ids], "staff_id long")
     return quality.remaining_tables(tables, quality.cascade_delete(tables, "staff", ids))
 
-
-__all__ = [
-    "cascade_delete", "check_domain", "check_foreign_key", "check_not_null", "check_unique",
-    "conform_types", "remaining_after_cascade", "source_tables", "validate_email",
-]
