@@ -156,8 +156,9 @@ def recency_rank(current: DataFrame, num_partitions: int | None = None) -> DataF
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("run_rows"))
     before = Window.partitionBy("customer_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("offset", F.coalesce(F.sum("run_rows").over(before), F.lit(0)))
-    ranked = tagged.join(runs.select("part", "customer_id", "first_pos", "offset"),
-                         ["part", "customer_id"], "inner")
+    r = runs.select(F.col("part").alias("r_part"), F.col("customer_id").alias("r_customer"), "first_pos", "offset")
+    ranked = tagged.join(r, (F.col("part") == F.col("r_part"))
+                         & F.col("customer_id").eqNullSafe(F.col("r_customer")), "inner")
     return ranked.select("rental_id", "customer_id", "rental_date",
                          (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).alias("recency"))
 
