@@ -8,9 +8,8 @@ sorts a whole customer's rentals in one task:
 * the newest-ten cut uses ``row_number() <= n``, which Spark plans as a
   partial ``WindowGroupLimit`` before the shuffle, so at most ``n`` rows per
   customer and task cross the network;
-* ``recency_rank`` numbers every rental, so it range-partitions on the full
-  sort key (splitting a hot customer across tasks) and stitches the runs
-  together with per-partition offsets.
+* ``recency_rank`` numbers every rental, so it splits customers with more rows
+  than one task should sort into day buckets and adds per-bucket offsets.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.labels import annotated_label, full_name
 from rentwise.functions.time import AsOf, as_of_literal
+from rentwise.sources.storage import materialize
 
 
 def newest_first() -> list[Column]:
@@ -128,85 +128,47 @@ def rental_id_list(recent: DataFrame) -> DataFrame:
         F.array_join(F.transform(ids, lambda r: r["rental_id"].cast("string")), ", ").alias("rental_ids"))
 
 
-def recency_rank(current: DataFrame, num_partitions: int | None = None) -> DataFrame:
+# Rows of one customer that one task may number; larger customers are split by day.
+DEFAULT_SPLIT_ROWS = 1_000_000
+
+
+def recency_rank(current: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Number every customer's rentals 1, 2, ... from newest to oldest.
 
     A plain ``row_number`` over ``partitionBy(customer_id)`` would sort the
     corporate account (a tenth of the table) in a single task.  Instead:
 
-    1. range-partition on the whole order key (customer, date desc, id desc),
-       so a hot customer is split over many partitions of equal size, and
-       sort within each partition;
-    2. tag each row with a position that grows along the sorted partition;
-    3. per (partition, customer): the first position and the row count; a
-       running sum over the partitions of one customer gives the offset of
-       each run (a customer spans at most a few partitions, so this window
-       is small);
-    4. rank = offset + position - first position + 1.
-    """
-    spark = current.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("customer_id").asc(), F.col("rental_date").desc(), F.col("rental_id").desc()]
-    tagged = (current.select("rental_id", "customer_id", "rental_date")
-              .repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("part", F.spark_partition_id())
-              .withColumn("pos", F.monotonically_increasing_id()))
-    runs = tagged.groupBy("part", "customer_id").agg(
-        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("run_rows"))
-    before = Window.partitionBy("customer_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("offset", F.coalesce(F.sum("run_rows").over(before), F.lit(0)))
-    r = runs.select(F.col("part").alias("r_part"), F.col("customer_id").alias("r_customer"), "first_pos", "offset")
-    ranked = tagged.join(r, (F.col("part") == F.col("r_part"))
-                         & F.col("customer_id").eqNullSafe(F.col("r_customer")), "inner")
-    return ranked.select("rental_id", "customer_id", "rental_date",
-                         (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).alias("recency"))
-
-
-# Favourites computed together: (kind, label column, how many ranks).
-FAVOURITE_KINDS = [
-    ("store", ["most_recent_store"]),
-    ("category", CATEGORY_LABELS),
-    ("title", ["most_recent_film_title"]),
-    ("actor", ["most_recent_film_actor"]),
-    ("year", ["most_recent_film_year"]),
-]
-
-
-def favourite_labels(facts: DataFrame, film_cast: DataFrame) -> DataFrame:
-    """All favourite labels of every customer in one aggregation.
-
-    Each fact row is expanded into (kind, value) pairs -- its store, category,
-    title and release year, and one pair per cast member of its film (one
-    null pair when the film has no cast) -- so a single partial-then-final
-    aggregation and a single ranking window serve all five favourites.
-    Cast names are pre-collected per film from the fixed-size cast table.
+    1. count rows per customer (map-side partial aggregation); customers with
+       more than ``split_rows`` rows are hot -- there are at most
+       rows / ``split_rows`` of them, so their ids are broadcast;
+    2. a hot customer's rows are split into buckets by rental day, every
+       other customer is one bucket; rows are numbered within
+       (customer, bucket) -- the only full shuffle, and no task holds more
+       than one bucket's rows of a customer;
+    3. per (customer, bucket): the row count, and as offset the rows of the
+       customer's newer buckets (a window over the small bucket table);
+    4. rank = offset + number within the bucket.  The bucket table is joined
+       on the keys the rows are already partitioned by, so only it moves.
+
+    The three columns needed are materialized once, since three parts of the
+    plan read them and would otherwise each recompute (and re-shuffle) the
+    input.
     """
-    names = film_cast.groupBy("film_id").agg(
-        F.collect_list(full_name("first_name", "last_name", trim=True)).alias("actor_names"))
-    no_num = F.lit(None).cast("long")
-    pairs = F.array(
-        F.struct(F.lit("store").alias("kind"), F.col("store").alias("value"), no_num.alias("num")),
-        F.struct(F.lit("category").alias("kind"), F.col("category").alias("value"), no_num.alias("num")),
-        F.struct(F.lit("title").alias("kind"), F.col("title").alias("value"), no_num.alias("num")),
-        F.struct(F.lit("year").alias("kind"), F.col("release_year").cast("string").alias("value"),
-                 F.col("release_year").cast("long").alias("num")),
-    )
-    cast_names = F.coalesce(F.col("actor_names"), F.array(F.lit(None).cast("string")))
-    actors = F.transform(cast_names, lambda n: F.struct(
-        F.lit("actor").alias("kind"), n.alias("value"), F.lit(None).cast("long").alias("num")))
-    exploded = (facts.select("customer_id", "rental_date", "film_id", "store", "category", "title",
-                             "release_year")
-                .join(names, "film_id", "left")
-                .select("customer_id", "rental_date", F.inline(F.concat(pairs, actors))))
-    groups = exploded.groupBy("customer_id", "kind", "value", "num").agg(
-        F.count(F.lit(1)).alias("rental_count"), F.max("rental_date").alias("last_rental_date"))
-    w = Window.partitionBy("customer_id", "kind").orderBy(
-        F.desc("rental_count"), F.desc("last_rental_date"), F.asc_nulls_last("num"), F.asc_nulls_last("value"))
-    ranked = groups.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 3)
-    label = annotated_label("value", "rental_count")
-    cols = []
-    for kind, labels in FAVOURITE_KINDS:
-        for i, name in enumerate(labels):
-            cols.append(F.max(F.when((F.col("kind") == kind) & (F.col("rank") == i + 1), label)).alias(name))
-    return ranked.groupBy("customer_id").agg(*cols)
+    base = materialize(current.select("rental_id", "customer_id", "rental_date"), "recency")
+    hot = (base.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") > split_rows).select("customer_id", F.lit(True).alias("hot")))
+    day = F.floor(F.unix_micros(F.col("rental_date").cast("timestamp")) / F.lit(86_400_000_000)).cast("long")
+    keyed = (base.join(F.broadcast(hot), "customer_id", "left")
+             .select("rental_id", "rental_date", "customer_id",
+                     F.coalesce(F.col("customer_id"), F.lit(0)).alias("k_customer"),
+                     F.col("customer_id").isNull().alias("k_null"),
+                     F.when(F.col("hot"), day).otherwise(F.lit(0)).cast("long").alias("k_bucket")))
+    keys = ["k_customer", "k_null", "k_bucket"]
+    numbered = keyed.withColumn("local", F.row_number().over(
+        Window.partitionBy(*keys).orderBy(F.desc("rental_date"), F.desc("rental_id"))))
+    buckets = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    newer = (Window.partitionBy("k_customer", "k_null").orderBy(F.desc("k_bucket"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = buckets.select(*keys, F.coalesce(F.sum("rows").over(newer), F.lit(0)).alias("offset"))
+    return numbered.join(offsets, keys, "inner").select(
+        "rental_id", "customer_id", "rental_date", (F.col("offset") + F.col("local")).cast("long").alias("recency"))

@@ -105,15 +105,15 @@ def test_favourite_actor_merges_namesakes_and_counts_rentals(spark):
     assert rows(labels.select("most_recent_film_actor", "most_recent_category")) == [("A B (3)", "A (2)")]
 
 
-@pytest.mark.parametrize("parts", [1, 3, 7])
-def test_recency_rank_matches_brute_force_under_skew(spark, parts):
+@pytest.mark.parametrize("split_rows", [10**9, 50, 3])
+def test_recency_rank_matches_brute_force_under_skew(spark, split_rows):
     rng = np.random.default_rng(5)
     data = []
     for i in range(600):
         cust = 1 if i % 3 else int(rng.integers(2, 40))  # one hot customer with two thirds of rows
         data.append((i, T(2024, 1, 1) + dt.timedelta(days=int(rng.integers(0, 50))), cust))
     df = spark.createDataFrame(data, "rental_id long, rental_date timestamp_ntz, customer_id long")
-    got = {r["rental_id"]: r["recency"] for r in ranking.recency_rank(df, parts).collect()}
+    got = {r["rental_id"]: r["recency"] for r in ranking.recency_rank(df, split_rows).collect()}
     want = {}
     for cust in {c for _, _, c in data}:
         mine = sorted([d for d in data if d[2] == cust], key=lambda d: (d[1], d[0]), reverse=True)
