@@ -1,8 +1,11 @@
 """Where jobs write intermediate and published data.
 
-Jobs never use a machine-local temporary folder: work data goes under the
-shared folder the cluster names in ``spark.checkpoint.dir`` (or, when that is
-unset, under the SQL warehouse folder), in a fresh sub-folder per run.
+Work data goes under the shared folder the cluster names in
+``spark.checkpoint.dir``, in a fresh sub-folder per run that is deleted when
+the session's process ends.  A session on a single machine (``local[...]``)
+may leave the setting out: all of its tasks see the SQL warehouse folder.  On
+a cluster a missing setting is an error, because executors on other machines
+could not read what one of them wrote.
 """
 
 from __future__ import annotations
@@ -13,18 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for one run of one job."""
-    return f"{shared_root(spark)}/rentwise-{purpose}-{uuid.uuid4().hex}"
+    """A new, unique folder for one run of one job, deleted when the session's process ends."""
+    folder = f"{shared_root(spark)}/rentwise-{purpose}-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path)  # only paths that exist can be marked for deletion
+    fs.deleteOnExit(path)
+    return folder
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -38,6 +45,6 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     consumer reads only its own columns, with file statistics for planning.
     """
     spark = df.sparkSession
-    path = run_folder(spark, purpose)
+    path = f"{run_folder(spark, purpose)}/data"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
