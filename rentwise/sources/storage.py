@@ -34,7 +34,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Compute ``df`` once and cut its lineage, for plans that read it several times.
 
     Column pruning gives each consumer of a shared sub-plan a different
@@ -46,5 +46,5 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{run_folder(spark, purpose)}/data"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
