@@ -227,13 +227,10 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     The texts are measured a second time rather than joined back by id, so
     they are never shuffled and rows with equal or missing ids stay apart.
     """
-    def measured(*columns: Column | str) -> DataFrame:
-        counts = docs.select(*columns, "lang", _kind().alias("kind"), text_counts("text").alias("counts"))
-        return counts.select(*columns, "lang", "kind", *_measured(F.col("counts")))
-
-    model = fit_groups(materialize(measured(), "quality-counts"))
-    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
-    return _judged(measured(row), model).filter("kept").select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "lang", _kind().alias("kind"), text_counts("text").alias("counts"))
+    measured = rows.select("row", "lang", "kind", *_measured(F.col("counts")))
+    model = fit_groups(materialize(measured.drop("row"), "quality-counts"))
+    return _judged(measured, model).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
