@@ -14,7 +14,9 @@ of different texts is missed, yet pairs are never listed group by group.
   document in which that run has the fewest rarer ones before it, which is the
   text that the others were made from.  What is then connected needs no
   comparison within itself; only pairs across are looked for.
-* Similarities are exact, counted on whole sets.
+* Candidates are first compared by how many runs each has per hash bucket,
+  which bounds what they can share; only those that pass fetch their whole
+  sets, on which similarity is counted exactly.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from rentwise.sources.storage import materialize
 COUNTERS = 1 << 20
 SLICES = 64
 MOST_MATCHES = 4
+# Hash buckets in which a set's runs are counted to bound what two sets can share.
+BUCKETS = 128
 
 _SUMMARY = "doc_id long, n int, high long, low long, slice int, counts binary"
 
@@ -109,7 +113,7 @@ def _prefixes(frequencies, size: int, percent: int):
         usual = counts.mean()
         noise = usual + 4 * np.sqrt(usual) + 1
         for batch in batches:
-            sizes, matches, tokens = [], [], []
+            sizes, matches, tokens, buckets = [], [], [], []
             for found in _sets(batch.column(1), size):
                 n = len(found)
                 first = n - _least_shared(n, percent) + 1 if n else 0
@@ -122,12 +126,16 @@ def _prefixes(frequencies, size: int, percent: int):
                 k = int(np.argmin(cost)) + 1
                 sizes.append(n)
                 matches.append(k)
+                buckets.append(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=BUCKETS))
                 tokens.append(found[order[: first + k - 1]].view(np.int64) if n else found.view(np.int64))
             ends = np.cumsum([0, *map(len, tokens)])
             flat = pa.array(np.concatenate(tokens) if tokens else np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int32()), pa.array(matches, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["node", "n", "k", "tokens"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat),
+                 pa.ListArray.from_arrays(pa.array(range(0, BUCKETS * len(sizes) + 1, BUCKETS), pa.int32()),
+                                          pa.array(np.concatenate([np.empty(0, np.int32), *buckets]).astype(np.int32)))],
+                ["node", "n", "k", "tokens", "buckets"])
 
     return run
 
@@ -142,10 +150,17 @@ def _whole_sets(size: int):
     return whole
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("runs").alias("runs_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("runs").alias("runs_b"))
+def _similar(pairs: DataFrame, shapes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough; ``shapes`` has each node's bucket counts."""
+    left, right = (shapes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("buckets").alias(f"in_{x}")) for x in "ab")
+    most = F.aggregate(F.zip_with("in_a", "in_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    pairs = pairs.join(left, "a").join(right, "b").filter((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
+    pairs = materialize(pairs.select("a", "b"), "likely-pairs")
+
+    named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = texts.join(named, texts["doc_id"] == named["node"]).select("node", _whole_sets(size)("text").alias("runs"))
+    sets = materialize(sets, "candidate-sets")
+    left, right = (sets.select(F.col("node").alias(x), F.col("runs").alias(f"runs_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("runs_a", "runs_b")).cast("long")
     union = F.size("runs_a") + F.size("runs_b") - shared
     return pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * union).select("a", "b")
@@ -176,18 +191,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     classes = rows.filter("n > 0 and doc_id is not null").groupBy("n", "high", "low").agg(F.min("doc_id").alias("node"))
     classes = materialize(classes, "set-classes")
 
-    prefixes = texts.mapInArrow(_prefixes(frequencies, size, percent), "node long, n int, k int, tokens array<long>")
+    prefixes = texts.mapInArrow(_prefixes(frequencies, size, percent), "node long, n int, k int, tokens array<long>, buckets array<int>")
     prefixes = prefixes.join(classes.select("node").distinct(), "node", "left_semi")
-    postings = materialize(prefixes.select("node", "n", "k", F.posexplode("tokens").alias("at", "token")).select(
-        "node", "n", "k", (F.col("at") + 1).alias("at"), "token"), "run-postings")
+    prefixes = materialize(prefixes, "set-prefixes")
+    postings = prefixes.select("node", "n", "k", F.posexplode("tokens").alias("at", "token")).withColumn("at", F.col("at") + 1)
+    held = postings.groupBy("token").agg(F.count("*").alias("held")).filter("held > 1").select("token")
+    postings = materialize(postings.join(held, "token"), "shared-postings")
 
     # Per shared run its hub, and the smallest set: whoever cannot match even that one leaves the run.
-    runs = postings.groupBy("token").agg(
-        F.count("*").alias("held"), F.min(F.struct("at", "node", "n", "k")).alias("hub"), F.min("n").alias("least"))
+    runs = postings.groupBy("token").agg(F.min(F.struct("at", "node", "n", "k")).alias("hub"), F.min("n").alias("least"))
     smallest = F.greatest(F.col("least"), F.ceil(percent * F.col("n") / 100).cast("int"))
-    shared = postings.join(runs.filter("held > 1"), "token").filter(
-        _within_reach("at", "n", smallest, F.col("k"), percent)).select("token", "node", "n", "k", "at", "hub")
-    shared = materialize(shared, "shared-runs")
+    shared = postings.join(runs, "token").filter(_within_reach("at", "n", smallest, F.col("k"), percent))
+    shared = materialize(shared.drop("least"), "shared-runs")
 
     hub_k = F.least("k", "hub.k")
     to_hub = shared.filter(F.col("node") != F.col("hub.node")).filter(
@@ -195,10 +210,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")))
     to_hub = materialize(to_hub.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct(),
                          "hub-pairs")
-    candidates = shared.select("node").union(shared.select("hub.node")).distinct()
-    sets = texts.join(candidates, texts["doc_id"] == candidates["node"]).select("node", _whole_sets(size)("text").alias("runs"))
-    sets = materialize(sets, "candidate-sets")
-    links = materialize(_similar(to_hub, sets, percent), "hub-links")
+    links = materialize(_similar(to_hub, prefixes, texts, size, percent), "hub-links")
     joined = materialize(smallest_reachable(links), "hub-groups")
 
     # What no hub has connected: pairs across groups, at least one of them outside the hub's group.
@@ -215,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     across = across.groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).agg(
         F.count("*").alias("matches"), F.min(k).alias("k")).filter("matches >= k").select("a", "b")
-    more = _similar(across.join(to_hub, ["a", "b"], "left_anti"), sets, percent)
+    more = _similar(across.join(to_hub, ["a", "b"], "left_anti"), prefixes, texts, size, percent)
 
     # Ids that stand for several texts tie those texts' classes together.
     named = rows.filter("n > 0 and doc_id is not null").join(classes, ["n", "high", "low"]).select("doc_id", "node")
