@@ -30,7 +30,7 @@ from rentwise.llm.byte_pairs import tokenizer_folder
 
 BLANK = "▁"
 # Encoded words that a process remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -45,6 +45,7 @@ class PieceModel:
         plain = {model.id_to_piece(i): i for i in ids
                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.spelled = [model.id_to_piece(i).replace(BLANK, " ").encode() if model.id_to_piece(i) in plain else b"" for i in ids]
+        self.controls = np.array([model.is_control(i) for i in ids])
         for value, i in enumerate(self.byte_ids):
             self.spelled[i] = bytes([value])
 
@@ -65,6 +66,9 @@ class PieceModel:
         # A text may be cut before a blank unless some piece has that blank after another character.
         if any(BLANK in piece.lstrip(BLANK) for piece in plain):
             raise ValueError("pieces with a blank inside are not supported")
+        self.of_character = np.full(0x110000, self.width - 1, np.int32)
+        for character in filter(lambda symbol: len(symbol) == 1, self.symbols):
+            self.of_character[ord(character)] = self.symbols[character]
         alone = "\n" if not any("\n" in piece for piece in plain) else ""
         self.word = re.compile(f"{BLANK}*[^{BLANK}{alone}]+|{BLANK}+" + (f"|{alone}" if alone else ""))
         self.known: dict[str, bytes] = {}
@@ -78,29 +82,33 @@ class PieceModel:
 
     def merge(self, words: list[str]) -> list[bytes]:
         """The encoded form of each word: its ids as little-endian 32-bit integers."""
-        unknown = self.width - 1
-        text = "".join(words)
-        symbols = np.fromiter((self.symbols.get(c, unknown) for c in text), np.int64, len(text))
-        at = np.arange(len(text))  # the character where a symbol begins
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        final = np.full(len(text), -1, np.int64)
-        while len(symbols) > 1:
-            ranks, joined = self.look_up(symbols[:-1], symbols[1:])
-            ranks[word[:-1] != word[1:]] = NO_PAIR
-            ranks = np.append(ranks, NO_PAIR)
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        symbols = self.of_character[characters].astype(np.int64)
+        at = np.arange(len(symbols))  # the character where a symbol begins
+        lengths = np.array([len(w) for w in words], np.int64)
+        word = np.repeat(np.arange(len(words)), lengths)
+        final = np.full(len(symbols), -1, np.int64)
+        ranks, joined = self._pairs(symbols, word, at)
+        while len(symbols):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            length = np.diff(np.append(first, len(word)))
-            best = np.repeat(np.minimum.reduceat(ranks, first), length)
+            best = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(word))))
             over = best == NO_PAIR
-            if over.any():
-                final[at[over]] = symbols[over]
+            final[at[over]] = symbols[over]
             chosen = self._joinable(symbols, word, ranks, joined, np.flatnonzero((ranks == best) & ~over))
             symbols[chosen] = joined[chosen]
             stays = ~over
             stays[chosen + 1] = False
-            symbols, at, word = symbols[stays], at[stays], word[stays]
-        final[at] = symbols
-        return self._spell(words, text, final, unknown)
+            moved = np.cumsum(stays)[chosen] - 1
+            symbols, at, word, ranks, joined = symbols[stays], at[stays], word[stays], ranks[stays], joined[stays]
+            changed = np.concatenate([moved, moved[moved > 0] - 1])  # only pairs next to a joined one are new
+            ranks[changed], joined[changed] = self._pairs(symbols, word, changed)
+        return self._spell(characters, final, lengths)
+
+    def _pairs(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and joined symbol of each symbol in ``at`` with the next one of its word."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        ranks, joined = self.look_up(symbols[at], symbols[after])
+        return np.where((word[at] == word[after]) & (after > at), ranks, NO_PAIR), joined
 
     def _joinable(self, symbols, word, ranks, joined, pairs) -> np.ndarray:
         """Which of the best-ranked ``pairs`` the model would join before it turns to any other pair.
@@ -126,44 +134,44 @@ class PieceModel:
         at_first = stops_before[np.maximum.accumulate(np.where(first, np.arange(len(pairs)), 0))]
         return pairs[stops_before == at_first]
 
-    def _spell(self, words, text, final, unknown) -> list[bytes]:
-        out, start = [], 0
-        size = len(self.spelled)
-        for word in words:
-            end = start + len(word)
-            own = final[start:end]
-            if (own >= size).any():  # characters that are no piece: their bytes
-                ids = []
-                for i, symbol in enumerate(own.tolist(), start):
-                    if symbol >= size:
-                        ids += [self.byte_ids[b] for b in text[i].encode()]
-                    elif symbol >= 0:
-                        ids.append(symbol)
-                out.append(np.array(ids, "<u4").tobytes())
-            else:
-                out.append(own[own >= 0].astype("<u4").tobytes())
-            start = end
-        return out
+    def _spell(self, characters: np.ndarray, final: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+        """The ids of each word, from the symbols at its characters; characters that are no piece become their bytes."""
+        made = np.flatnonzero(final >= 0)
+        ids, unknown = final[made], np.flatnonzero(final[made] >= len(self.spelled))
+        owner = np.repeat(np.arange(len(lengths)), lengths)[made]
+        if len(unknown):
+            spelled = [[self.byte_ids[b] for b in chr(c).encode()] for c in characters[made[unknown]].tolist()]
+            sizes = np.ones(len(ids), np.int64)
+            sizes[unknown] = [len(x) for x in spelled]
+            into = np.repeat(np.isin(np.arange(len(ids)), unknown), sizes)
+            ids, owner = np.repeat(ids, sizes), np.repeat(owner, sizes)
+            ids[into] = [i for x in spelled for i in x]
+        flat = ids.astype("<u4").tobytes()
+        ends = np.searchsorted(owner, np.arange(1, len(lengths) + 1)) * 4
+        return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the begin and end ids."""
         cut = [self.word.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({word for words in cut for word in words if word not in self.known})
+        new = list(set().union(*cut).difference(self.known))
         self.known.update(zip(new, self.merge(new)))
         edges = (np.array([self.begin], "<u4").tobytes(), np.array([self.end], "<u4").tobytes())
         return [np.frombuffer(edges[0] + b"".join(map(self.known.__getitem__, words)) + edges[1], "<u4") for words in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids: without control ids and the blank put before the text; a broken byte becomes U+FFFD."""
-        spelled = b"".join(map(self.spelled.__getitem__, ids.tolist()))
+        parts = np.split(ids, np.flatnonzero(self.controls[ids]))  # bytes on either side of a control id do not combine
+        text = "".join(self._text(b"".join(map(self.spelled.__getitem__, part.tolist()))) for part in parts)
+        return text[1:] if text[:1] == " " else text
+
+    @staticmethod
+    def _text(spelled: bytes) -> str:
         try:
-            text = spelled.decode()
+            return spelled.decode()
         except UnicodeDecodeError:
-            text = spelled.decode(errors="surrogateescape")
-            text = "".join("�" if "\udc80" <= c <= "\udcff" else c for c in text)
-        return text[1:] if text[:1] == " " else text
+            return "".join("�" if "\udc80" <= c <= "\udcff" else c for c in spelled.decode(errors="surrogateescape"))
 
 
 @functools.cache
