@@ -33,8 +33,8 @@ def choose_pivots(vectors: DataFrame, pivots: int, seed: int = 7) -> np.ndarray:
     """Pivots that lie far apart, from a bounded sample of the vectors that is the same in every run."""
     rows = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(PIVOT_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     sample = _matrix(rows)
-    chosen, far = [0], np.full(len(sample), np.inf)
-    while len(chosen) < min(pivots, len(sample)):
+    chosen, far = [0][: len(sample)], np.full(len(sample), np.inf)
+    while 0 < len(chosen) < min(pivots, len(sample)):
         far = np.minimum(far, np.square(sample - sample[chosen[-1]]).sum(axis=1))
         if not far.max():
             break
