@@ -1,7 +1,7 @@
 """The main text of web pages, found by a probabilistic model over the tree of their elements.
 
 Every block element is content or not.  What an element looks like (its tag,
-the purpose its names tell, how much text, links and punctuation it holds)
+the purpose that names tell, how much text, links and punctuation it holds)
 speaks for one or the other, and so does its parent: content mostly stands in
 content.  Sum-product message passing, once up the tree and once down, weighs
 all of this together and gives each element its probability of being content.
@@ -51,8 +51,13 @@ EXAMPLES = tuple(
     for text in ("<a href='/a'>More</a> <a href='/b'>News</a>", f"<p>I do not agree with this at all.</p><p>{_PROSE}</p>"))
 
 
-def _purpose(tag: str, names: Iterable[str]) -> str:
-    return next((_PURPOSE[word] for word in (tag, *names) if word in _PURPOSE), "none")
+def _purposes(page: PageTree) -> list[str]:
+    """What each element is for, by its own words or else by those of the elements around it."""
+    found: list[str] = []
+    for tag, names, parent in zip(page.tags, page.names, page.parents):
+        words = () if tag in ("html", "body", "main", "article") else (tag, *names)
+        found.append(next((_PURPOSE[word] for word in words if word in _PURPOSE), found[parent] if found else "none"))
+    return found
 
 
 def _looks(page: PageTree) -> list[tuple[str, ...]]:
@@ -65,20 +70,19 @@ def _looks(page: PageTree) -> list[tuple[str, ...]]:
             linked[block] += min(links, length)
             marks[block] += text.count(".") + text.count(",")
     return [
-        (f"tag {tag}", f"purpose {_purpose(tag, names)}", f"size {min(n.bit_length() // 2, 5)}",
+        (f"tag {tag}", f"purpose {purpose}", f"size {min(n.bit_length() // 2, 5)}",
          f"links {min(2 * a // n, 1) if n else 'none'}", f"marks {min(40 * m // n, 2) if n else 'none'}")
-        for tag, names, n, a, m in zip(page.tags, page.names, size, linked, marks)]
+        for tag, purpose, n, a, m in zip(page.tags, _purposes(page), size, linked, marks)]
 
 
 def _labels(page: PageTree) -> list[int] | None:
     """1 for content by the page's own markup, else 0; None for a page that does not mark its content."""
     if not {"article", "main"} & set(page.tags):
         return None
-    state = [0] * len(page.tags)  # 1 within content, -1 within something else
-    for i, (tag, names, parent) in enumerate(zip(page.tags, page.names, page.parents)):
-        above = state[parent] if i else 0
-        state[i] = above if above < 0 else -1 if _purpose(tag, names) != "none" else 1 if tag in ("article", "main") else above
-    return [int(x > 0) for x in state]
+    labels = [0] * len(page.tags)
+    for i, (tag, purpose, parent) in enumerate(zip(page.tags, _purposes(page), page.parents)):
+        labels[i] = int(purpose == "none" and (tag in ("article", "main") or bool(i and labels[parent])))
+    return labels
 
 
 def count_labelled(pages: Iterable[str], weight: int = 1) -> Counter:
