@@ -3,14 +3,14 @@
 Fixed rules first drop texts of under ten words and texts that mostly repeat
 themselves.  The other documents are judged against their own kind: for each
 language and source the minimum-covariance-determinant estimator finds the
-centre and covariance of the tightest three quarters of the documents, and a
+centre and covariance of the tightest half of the documents, and a
 document is rejected when its squared Mahalanobis distance from there passes a
 cutoff.  Junk thus neither shifts the centre nor widens the spread that it is
 judged by.
 
 The estimator's steps are aggregations over all documents.  Each one groups
 the current distances into fine bins and keeps counts and moments per bin, so
-the closest three quarters and their covariance come from one pass whatever
+the closest half and its covariance come from one pass whatever
 the size of a group; a hot source only means more partial sums.
 """
 
@@ -35,9 +35,9 @@ SYMBOLS = "#*$%&|<>"
 MARKS = ".,;:!?\"'()"
 
 # Share of a group that the tightest subset holds.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 # Squared distance, in units of the group's own spread, beyond which a document is rejected.
-CUTOFF = 400.0
+CUTOFF = 300.0
 # Language and source pairs with fewer documents are pooled.
 MIN_GROUP = 200
 # Words at which a text's deviation counts half: short texts have noisy statistics.
