@@ -23,8 +23,8 @@ DAMPING = 0.75
 # Links that score travels at most; what would go further is under DAMPING ** STEPS, three percent.
 STEPS = 12
 STEPS_PER_JOB = 4
-# A host is blocked when its distrust passes its trust and this many times the mean distrust of all hosts.
-LEVEL = 2.0
+# A host is blocked when its distrust passes its trust and this many times the mean over all hosts.
+LEVEL = 1.0
 
 LINK = r"""(?i)\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
