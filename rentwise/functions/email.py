@@ -20,7 +20,7 @@ _LOCAL_ATOM = r"[A-Za-z0-9_%+'-]+"
 _LABEL = r"[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?"
 EMAIL_PATTERN = (
     rf"^(?=[^@]{{1,64}}@){_LOCAL_ATOM}(\.{_LOCAL_ATOM})*"
-    rf"@({_LABEL}\.)+[A-Za-z]{{2,}}$"
+    rf"@({_LABEL}\.)+[A-Za-z]{{2,}}\z"
 )
 
 

@@ -10,10 +10,11 @@ def whole_days(start, end) -> Column:
     """Elapsed whole 24-hour days from ``start`` to ``end``, truncated toward zero.
 
     3 days 23 hours is 3; an end before the start gives zero or a negative count.
+    The difference is an interval, so the session's time zone plays no part.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("DAY", s, e)
+    return F.extract(F.lit("DAY"), e - s)
 
 
 def rounded_mean(total_hundredths: Column, n: Column, precision: int = 10) -> Column:

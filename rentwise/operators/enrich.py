@@ -18,9 +18,9 @@ from rentwise.operators.mutate import update_from
 
 
 def name_key(c: str | Column) -> Column:
-    """Lower-cased name without surrounding white space (the match key)."""
+    """Lower-cased name without surrounding white space of any script (the match key)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+\z", ""))
 
 
 def pending_cities(cities: DataFrame, countries: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.time import AsOf, as_of_literal
@@ -37,22 +37,12 @@ def apply_defaults(rows: DataFrame, defaults: dict[str, tuple[object, str]], as_
 def assign_identity(rows: DataFrame, existing_ids: DataFrame, id_column: str) -> DataFrame:
     """Give each row a new surrogate id above every existing id.
 
-    Ids are dense: ``max(existing) + 1`` upward.  Each partition numbers its
-    rows locally and a tiny table of per-partition counts (one row per
-    partition, so its size is bounded by the partition count) supplies the
-    offsets; no global window or single-task sort is needed.
+    Ids are unique and ascend within a partition, with gaps between
+    partitions: each row is numbered where it is, in one pass, so no row can
+    get lost between a count and a numbering of differently cut partitions.
     """
     top = existing_ids.agg(F.max(F.col(existing_ids.columns[0]))).first()[0]
-    start = (top or 0) + 1
-    tagged = rows.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(id_column, F.lit(start) + F.col("_offset") + F.col("_local"))
-            .drop("_part", "_local", "_offset"))
+    return rows.withColumn(id_column, F.lit((top or 0) + 1) + F.monotonically_increasing_id())
 
 
 def add_columns(df: DataFrame, columns: dict[str, tuple[object, str]]) -> DataFrame:

@@ -25,13 +25,12 @@ def read_table(spark: SparkSession, url: str, table: str, partition_column: str
     return reader.load()
 
 
-def read_query(spark: SparkSession, url: str, query: str, fetchsize: int = 10_000,
-               properties: dict[str, str] | None = None) -> DataFrame:
-    """The result of a stored SQL query, read in ``fetchsize`` batches."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", query).option("fetchsize", fetchsize)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
+def read_query(spark: SparkSession, url: str, query: str, partition_column: str | None = None,
+               lower: int | None = None, upper: int | None = None, num_partitions: int = 1,
+               fetchsize: int = 10_000, properties: dict[str, str] | None = None) -> DataFrame:
+    """The result of a SQL query, split like a table when one of its columns is given to split on."""
+    return read_table(spark, url, f"({query}) stored_query", partition_column, lower, upper, num_partitions,
+                      fetchsize, properties)
 
 
 def append_table(df: DataFrame, url: str, table: str, columns: list[str], batchsize: int = 10_000,

@@ -170,10 +170,22 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
 FILM_RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
 
 
+class SchemaDriftError(ValueError):
+    """A stored table lacks columns that its declaration has."""
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table from ``root/<name>.parquet`` with its declared schema."""
+    """Read one table from ``root/<name>.parquet`` with its declared schema.
+
+    A file that lacks a declared column is an error: Spark would read such a
+    column as all nulls.
+    """
     spec = GAZETTEER if name == "gazetteer" else TABLES[name]
-    return spark.read.schema(spec.schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    missing = set(spec.schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise SchemaDriftError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(spec.schema).parquet(path)
 
 
 class Catalog:

@@ -234,11 +234,14 @@ def test_update_from_ignores_unknown_keys_and_rejects_duplicates(spark):
         mutate.require_unique(changes.unionByName(changes), "city_id")
 
 
-def test_assign_identity_gives_dense_ids_above_existing(spark):
-    existing = spark.createDataFrame([(5,), (90,)], "rental_id long")
-    new = spark.range(0, 37).repartition(4).withColumnRenamed("id", "old")
-    ids = [r["new_id"] for r in mutate.assign_identity(new, existing, "new_id").collect()]
-    assert sorted(ids) == list(range(91, 91 + 37))
+def test_assign_identity_numbers_every_row_once(spark, scratch_dir):
+    """Also when adaptive execution joins up the small partitions of a shuffled input."""
+    existing = spark.range(0, 91).select(F.col("id").alias("rental_id"))
+    new = spark.range(0, 50_000).repartition(64, "id").groupBy("id").count()
+    mutate.assign_identity(new, existing, "new_id").write.parquet(f"{scratch_dir}/ids")
+    ids = spark.read.parquet(f"{scratch_dir}/ids").agg(
+        F.count("*"), F.count_distinct("new_id"), F.min("new_id"), F.count_distinct("id")).first()
+    assert tuple(ids) == (50_000, 50_000, 91, 50_000)
 
 
 def test_apply_defaults_leaves_explicit_nulls(spark):
