@@ -27,34 +27,36 @@ def record_features(records: DataFrame) -> DataFrame:
     return segment.segmentation_features(records.select(*SEGMENT_FIELDS))
 
 
+def score_records(features: DataFrame, models: SnapshotStore, threshold: float = 0.5, k: int = 4, seed: int = 42
+                  ) -> segment.GatedResult:
+    """Label ``features`` with the stored model, or with a retrained one that passes and is then stored."""
+    model = models.read()
+    stored = segment.centroids_from_table(model) if model is not None else None
+    result = segment.gated_scoring(features, stored, threshold, k, seed)
+    if result.model == "retrained":
+        models.write(segment.centroid_table(features.sparkSession, result.centroids))
+    return result
+
+
 def segment_customers(spark: SparkSession, collection: SnapshotStore, models: SnapshotStore,
                       threshold: float = 0.5, k: int = 4, seed: int = 42,
-                      descriptions: dict[str, str] | None = None, exact_limit: int | None = None) -> DataFrame:
-    """Score every stored record and write its tier back; returns ``id, name, category_description``.
-
-    The gate's silhouette is exact unless ``exact_limit`` is given and the
-    collection holds more records than that (see ``segment.mean_silhouette``).
-    """
+                      descriptions: dict[str, str] | None = None) -> DataFrame:
+    """Score every stored record and write its tier back; returns ``id, name, category_description``."""
     records = collection.read().select(*SEGMENT_FIELDS)
     features = record_features(records).persist()
+    result = None
     try:
-        stored_model = models.read()
-        stored = segment.centroids_from_table(stored_model) if stored_model is not None else None
-        result = segment.gated_scoring(features, stored, threshold, k, seed, exact_limit=exact_limit)
-        if result.model == "retrained":
-            models.write(segment.centroid_table(spark, result.centroids))
+        result = score_records(features, models, threshold, k, seed)
         tiers = segment.assign_tiers(records, result.labels, descriptions)
         per_record = (result.labels.join(tiers.select("cluster", "name", "category_description"), "cluster")
                       .select("id", "name", "category_description"))
         changes = per_record.select("id", F.struct("name", "category_description").alias("category"))
-        full = collection.read()
-        version = collection.write(nested_upsert(full, changes, "id", "category"), sort_within=["id"])
-        written = collection.read(version=version)
-        return written.join(per_record.select("id"), "id", "left_semi").select(
-            "id", F.col("category.name").alias("name"),
-            F.col("category.category_description").alias("category_description"))
+        version = collection.write(nested_upsert(collection.read(), changes, "id", "category"), sort_within=["id"])
+        return collection.read(version=version).select("id", "category.name", "category.category_description")
     finally:
         features.unpersist()
+        if result is not None:
+            result.release()
 
 
 def segmentation_features(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
