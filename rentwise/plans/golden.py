@@ -9,6 +9,7 @@ merged collection as a new snapshot only when all of it was written.
 from __future__ import annotations
 
 from functools import cached_property
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +17,30 @@ from pyspark.sql import functions as F
 from rentwise.functions.time import AsOf
 from rentwise.operators import golden
 from rentwise.operators.mutate import upsert_by_key
-from rentwise.plans.views import DEFAULT_AS_OF, RentalViews
+from rentwise.plans.views import DEFAULT_AS_OF, VIEW_NAMES, RentalViews
 from rentwise.sources.snapshots import SnapshotStore
+from rentwise.sources.storage import materialize
 
 COLLECTION_KEY = "id"
 CATEGORY_TYPE = "struct<name:string,category_description:string>"
 
 
 class GoldenRun:
-    def __init__(self, views: RentalViews):
+    """Today's candidates, from views built now or from published snapshots of them."""
+
+    def __init__(self, views: RentalViews | SimpleNamespace):
         self.views = views
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> "GoldenRun":
         return cls(RentalViews.open(spark, root, as_of).share_facts())
 
+    @classmethod
+    def of_snapshots(cls, spark: SparkSession, base: str, as_of: AsOf) -> "GoldenRun":
+        """From the three views last refreshed under ``base``."""
+        profile, recent, metrics = (SnapshotStore(spark, f"{base}/{view}").read() for view in VIEW_NAMES)
+        return cls(SimpleNamespace(profile=profile, last_rentals=recent, metrics=metrics, as_of=as_of))
+
     @cached_property
     def candidates(self) -> DataFrame:
         v = self.views
@@ -40,6 +50,11 @@ class GoldenRun:
     def split(self) -> tuple[DataFrame, DataFrame]:
         return golden.split_valid(self.candidates)
 
+    def validate_once(self) -> "GoldenRun":
+        """Materialize the candidates, for a job that needs both the valid and the rejected ones."""
+        self.candidates = materialize(self.candidates, "candidates")
+        return self
+
     @property
     def valid(self) -> DataFrame:
         return self.split[0]
@@ -64,22 +79,26 @@ def empty_collection(spark: SparkSession, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def upsert_golden_records(spark: SparkSession, root: str, collection: SnapshotStore,
-                          quarantine: SnapshotStore, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Daily job; returns the published collection.
+def upsert_records(run: GoldenRun, collection: SnapshotStore, quarantine: SnapshotStore, target: SnapshotStore) -> DataFrame:
+    """Merge a run's valid records into ``collection``, written to ``target``, which may be another store.
 
     Rejects are written to ``quarantine`` with their reasons and never reach
     the collection.  The merged collection is written as the collection's
     next version, so readers switch only once it is complete, and a rerun
     after a stop reads the same previous version and writes the same rows.
     """
-    run = GoldenRun.open(spark, root, as_of)
+    run.validate_once()
     previous = collection.latest()
-    stored = collection.read(version=previous) if previous else empty_collection(spark, run.valid)
-    quarantine.write(run.rejects.withColumn("as_of", F.lit(str(as_of))))
-    merged = merge_records(stored, run.valid)
-    version = collection.write(merged, sort_within=[COLLECTION_KEY])
-    return collection.read(version=version)
+    stored = collection.read(version=previous) if previous else empty_collection(collection.spark, run.valid)
+    quarantine.write(run.rejects.withColumn("as_of", F.lit(str(run.views.as_of))))
+    version = target.write(merge_records(stored, run.valid), sort_within=[COLLECTION_KEY])
+    return target.read(version=version)
+
+
+def upsert_golden_records(spark: SparkSession, root: str, collection: SnapshotStore,
+                          quarantine: SnapshotStore, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Daily job: build today's records from the source tables and merge them in; returns the published collection."""
+    return upsert_records(GoldenRun.open(spark, root, as_of), collection, quarantine, collection)
 
 
 def golden_record_build(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

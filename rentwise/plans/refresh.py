@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.functions.time import AsOf
-from rentwise.plans.views import DEFAULT_AS_OF, RentalViews
+from rentwise.plans.views import DEFAULT_AS_OF, VIEW_NAMES, RentalViews
 from rentwise.sources.snapshots import SnapshotStore
 from rentwise.sources.storage import run_folder
 
-VIEW_NAMES = ("customer_profile", "last_rentals", "customer_metrics")
 REPORT_SCHEMA = ("view string, row_count long, previous_refresh timestamp_ntz, last_refresh timestamp_ntz, "
                  "status string")
 
@@ -61,12 +60,19 @@ def require_fresh(report: DataFrame) -> None:
         raise StaleViewError("views not refreshed: " + ", ".join(stale))
 
 
-def latest_snapshot(spark: SparkSession, base: str, view: str) -> DataFrame | None:
-    return SnapshotStore(spark, f"{base.rstrip('/')}/{view}").read()
+def view_stamps(spark: SparkSession, base: str) -> dict[str, datetime | None]:
+    """The refresh stamp of each view's latest snapshot under ``base``; None where there is none."""
+    stored = {view: SnapshotStore(spark, f"{base}/{view}").read() for view in VIEW_NAMES}
+    return {view: None if df is None else df.agg(F.max("last_refresh_date")).first()[0] for view, df in stored.items()}
 
 
 def refresh_customer_views(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
                            previous: dict[str, datetime | None] | None = None,
                            base: str | None = None) -> DataFrame:
-    """Refresh the three views into ``base`` (a fresh run folder by default); the report."""
-    return refresh_views(spark, root, base or run_folder(spark, "views"), as_of, previous or {})
+    """Refresh the three views into ``base`` (a fresh run folder by default); the report.
+
+    Raises ``StaleViewError`` when a view's stamp is still the previous one.
+    """
+    report = refresh_views(spark, root, base or run_folder(spark, "views"), as_of, previous or {})
+    require_fresh(report)
+    return report

@@ -24,6 +24,9 @@ from rentwise.sources.tables import Catalog
 DEFAULT_AS_OF = "2026-10-04 00:00:00"
 
 
+VIEW_NAMES = ("customer_profile", "last_rentals", "customer_metrics")
+
+
 class RentalViews:
     def __init__(self, catalog: Catalog, as_of: AsOf = DEFAULT_AS_OF):
         self.catalog = catalog
@@ -47,7 +50,7 @@ class RentalViews:
     def facts(self) -> DataFrame:
         c = self.catalog
         facts = rentals.rental_facts(self.current, c.payments, c.inventory, c.films, c.renters,
-                                     self.store_labels, self.as_of)
+                                     self.store_labels, c.stores, self.as_of)
         return materialize(facts, "facts") if self.shared else facts
 
     def share_facts(self) -> "RentalViews":
@@ -69,7 +72,14 @@ class RentalViews:
 
     @cached_property
     def last_rentals(self) -> DataFrame:
-        return ranking.last_rentals(self.facts, self.as_of)
+        """From shared facts when there are some; else only the ten newest rentals per renter are made into facts."""
+        if self.shared:
+            return ranking.last_rentals(self.facts, self.as_of)
+        c = self.catalog
+        active = rentals.active_renters(c.renters).select("customer_id")
+        newest = ranking.latest_rentals(self.current.join(active, "customer_id", "left_semi"))
+        facts = rentals.rental_facts(newest, c.payments, c.inventory, c.films, c.renters, self.store_labels, c.stores, self.as_of)
+        return ranking.recent_rentals_view(facts, self.as_of)
 
     @cached_property
     def metrics(self) -> DataFrame:
