@@ -43,7 +43,7 @@ def customer_dimensions(renters: DataFrame, addresses: DataFrame, cities: DataFr
     out = (renters.select("customer_id", "store_id", "first_name", "last_name", "address_id", "email",
                           "active")
            .join(geo, "address_id", "left")
-           .join(bounded_broadcast(assistants), "store_id", "left"))
+           .join(bounded_broadcast(assistants, stores), "store_id", "left"))
     return out.select(
         "customer_id", "first_name", "last_name",
         F.coalesce(F.col("active") == 1, F.lit(False)).alias("is_active"),

@@ -5,12 +5,11 @@ Spark broadcasts a join side on its own only when its size estimate is under
 joins that estimate is the product of the inputs' sizes, so the large fact
 side would be shuffled to meet a table of a few thousand rows.
 
-``bounded_broadcast`` checks the lookup against a bound that needs no job:
-the total size of the files it reads, from the file system's metadata.  The
-lookups built here join fixed-size tables on unique keys, so they hold no more
-rows than their largest input; under the bound the lookup is broadcast,
-beyond it the join stays a regular shuffle join (with adaptive skew
-handling).
+``bounded_broadcast`` checks the lookup against a bound that needs no job: the
+file sizes of the tables that decide how many rows it has.  The lookups built
+here join those tables on unique keys, so they hold no more rows than the
+largest of them; other tables only add columns and are not measured.  Beyond
+the bound the join is a regular shuffle join (with adaptive skew handling).
 """
 
 from __future__ import annotations
@@ -34,10 +33,10 @@ def input_bytes(df: DataFrame) -> int:
     return total
 
 
-def is_bounded(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    return input_bytes(df) <= max_bytes
+def is_bounded(*tables: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    return sum(map(input_bytes, tables)) <= max_bytes
 
 
-def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its inputs total at most ``max_bytes``, else ``df`` unchanged."""
-    return F.broadcast(df) if is_bounded(df, max_bytes) else df
+def bounded_broadcast(df: DataFrame, *tables: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when the ``tables`` that decide its rows total at most ``max_bytes``, else ``df`` unchanged."""
+    return F.broadcast(df) if is_bounded(*tables, max_bytes=max_bytes) else df

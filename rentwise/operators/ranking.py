@@ -113,8 +113,11 @@ def latest_rentals(facts: DataFrame, n: int = 10) -> DataFrame:
 
 def last_rentals(facts: DataFrame, as_of: AsOf, n: int = 10) -> DataFrame:
     """The recent-rentals view: the ten newest rentals per active renter."""
-    return latest_rentals(facts, n).select(*LAST_RENTAL_COLUMNS,
-                                           as_of_literal(as_of).alias("last_refresh_date"))
+    return recent_rentals_view(latest_rentals(facts, n), as_of)
+
+
+def recent_rentals_view(recent: DataFrame, as_of: AsOf) -> DataFrame:
+    return recent.select(*LAST_RENTAL_COLUMNS, as_of_literal(as_of).alias("last_refresh_date"))
 
 
 def rental_id_list(recent: DataFrame) -> DataFrame:
@@ -187,7 +190,7 @@ FAVOURITE_KINDS = [
 def favourite_labels(facts: DataFrame, film_cast: DataFrame) -> DataFrame:
     """All favourite labels of every customer in one aggregation.
 
-    Each fact row is expanded into (kind, value) pairs -- its store, category,
+    Rentals are first counted per customer, film and store.  Each such count is expanded into (kind, value) pairs -- its store, category,
     title and release year, and one pair per cast member of its film (one
     null pair when the film has no cast) -- so a single partial-then-final
     aggregation and a single ranking window serve all five favourites.
@@ -206,12 +209,11 @@ def favourite_labels(facts: DataFrame, film_cast: DataFrame) -> DataFrame:
     cast_names = F.coalesce(F.col("actor_names"), F.array(F.lit(None).cast("string")))
     actors = F.transform(cast_names, lambda n: F.struct(
         F.lit("actor").alias("kind"), n.alias("value"), F.lit(None).cast("long").alias("num")))
-    exploded = (facts.select("customer_id", "rental_date", "film_id", "store", "category", "title",
-                             "release_year")
-                .join(names, "film_id", "left")
-                .select("customer_id", "rental_date", F.inline(F.concat(pairs, actors))))
+    counted = facts.groupBy("customer_id", "film_id", "store", "category", "title", "release_year").agg(
+        F.count(F.lit(1)).alias("n"), F.max("rental_date").alias("last_date"))
+    exploded = counted.join(names, "film_id", "left").select("customer_id", "n", "last_date", F.inline(F.concat(pairs, actors)))
     groups = exploded.groupBy("customer_id", "kind", "value", "num").agg(
-        F.count(F.lit(1)).alias("rental_count"), F.max("rental_date").alias("last_rental_date"))
+        F.sum("n").alias("rental_count"), F.max("last_date").alias("last_rental_date"))
     w = Window.partitionBy("customer_id", "kind").orderBy(
         F.desc("rental_count"), F.desc("last_rental_date"), F.asc_nulls_last("num"), F.asc_nulls_last("value"))
     ranked = groups.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 3)

@@ -129,7 +129,7 @@ def store_labels(stores: DataFrame, addresses: DataFrame, cities: DataFrame,
     )
 
 
-def copy_dimension(inventory: DataFrame, films: DataFrame, labels: DataFrame) -> DataFrame:
+def copy_dimension(inventory: DataFrame, films: DataFrame, labels: DataFrame, stores: DataFrame) -> DataFrame:
     """Everything a rental needs to know about its copy, keyed by ``inventory_id``.
 
     Built only from fixed-size tables (copies, films, stores), so it stays
@@ -139,7 +139,7 @@ def copy_dimension(inventory: DataFrame, films: DataFrame, labels: DataFrame) ->
                              F.col("rental_duration").alias("allowance"), "rental_rate")
     return (inventory.select("inventory_id", "film_id", "store_id")
             .join(film_cols, "film_id", "left")
-            .join(bounded_broadcast(labels.select("store_id", F.col("label").alias("store"))), "store_id", "left")
+            .join(bounded_broadcast(labels.select("store_id", F.col("label").alias("store")), stores), "store_id", "left")
             .select("inventory_id",
                     # A copy whose film is missing has no film attributes at all.
                     F.when(F.col("title").isNotNull() | F.col("allowance").isNotNull(), F.col("film_id"))
@@ -159,17 +159,18 @@ FACT_COLUMNS = [
 
 
 def rental_facts(current: DataFrame, payments: DataFrame, inventory: DataFrame, films: DataFrame,
-                 renters: DataFrame, labels: DataFrame, as_of: AsOf) -> DataFrame:
+                 renters: DataFrame, labels: DataFrame, stores: DataFrame, as_of: AsOf) -> DataFrame:
     """Every current rental of an active renter with its film, value, duration and store.
 
     Each rental keeps exactly one row: payments are aggregated per rental
-    before the join, and actors are not joined here.
+    before the join, and actors are not joined here.  Payments are joined first,
+    while the rentals still lie by ``rental_id``.
     """
-    dims = bounded_broadcast(copy_dimension(inventory, films, labels))
+    dims = bounded_broadcast(copy_dimension(inventory, films, labels, stores), inventory)
     active = active_renters(renters).select("customer_id")
     facts = (current.select("rental_id", "rental_date", "inventory_id", "customer_id", "return_date")
-             .join(active, "customer_id", "left_semi")
              .join(payment_totals(payments).select("rental_id", "paid"), "rental_id", "left")
+             .join(active, "customer_id", "left_semi")
              .join(dims, "inventory_id", "left"))
     completed, days, overdue = duration_columns(as_of)
     return facts.select(
