@@ -209,6 +209,59 @@ def dependency_order(names: list[str], fks: tuple[ForeignKey, ...] = FOREIGN_KEY
     return order
 
 
+def _row_rules(name: str) -> list[Column]:
+    """What a row breaks by itself: ``struct(constraint, column)`` per rule, null where it is kept."""
+    spec = TABLES[name]
+
+    def broken(test: Column, constraint: str, column: str) -> Column:
+        return F.when(test, F.struct(F.lit(constraint).alias("constraint"), F.lit(column).alias("column")))
+
+    rules = [broken(F.col(c).isNull(), "not_null", c) for c in spec.required]
+    rules += [broken(F.length(c) > n, "length", c) for c, n in spec.max_length.items()]
+    if name == "films":
+        rules.append(broken(~F.col("rating").isin(*FILM_RATINGS), "domain", "rating"))
+    if name == "cities":
+        rules += [broken(_out_of_range("latitude", 90.0), "domain", "latitude"), broken(_out_of_range("longitude", 180.0), "domain", "longitude")]
+    return rules
+
+
+NATURAL_RENTAL_KEY = ("rental_date", "inventory_id", "customer_id")
+_BROKEN = "array<struct<constraint:string,column:string>>"
+
+
+def _with_orphan_rules(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> tuple[DataFrame, list[Column]]:
+    """``rows`` joined to the parents that they refer to, and a rule per foreign key."""
+    rules = []
+    for i, fk in enumerate(fk for fk in FOREIGN_KEYS if fk.child == name and fk.parent in parents):
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct().withColumn(f"_parent{i}", F.lit(True))
+        rows = rows.join(keys, fk.column, "left")
+        rules.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_parent{i}").isNull(),
+                            F.struct(F.lit("foreign_key").alias("constraint"), F.lit(fk.column).alias("column"))))
+    return rows, rules
+
+
+def broken_rules(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``_broken``: every length, required column, domain and foreign key into ``parents`` that a row breaks."""
+    joined, orphan_rules = _with_orphan_rules(name, rows, parents)
+    return joined.select(*rows.columns, F.array_compact(F.array(*_row_rules(name), *orphan_rules)).cast(_BROKEN).alias("_broken"))
+
+
+def row_violations(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per distinct stored row of a table and constraint it breaks, keys included."""
+    rows = tables[name].groupBy(*tables[name].columns).agg(F.count(F.lit(1)).alias("_copies"))
+    found = broken_rules(name, rows, tables)
+    keys = [("primary", list(TABLES[name].key))] + ([("natural", list(NATURAL_RENTAL_KEY))] if name == "rentals" else [])
+    for constraint, key in keys:
+        repeated = tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("_held")).where("_held > 1").select(
+            *key, F.array(F.struct(F.lit(constraint), F.lit(None).cast("string"))).cast(_BROKEN).alias("_repeated"))
+        found = found.join(repeated, key, "left").withColumn(
+            "_broken", F.concat("_broken", F.coalesce("_repeated", F.array().cast(_BROKEN)))).drop("_repeated")
+    version = F.col("last_update") if name == "rentals" else F.lit(None)
+    return found.select(F.lit(name).alias("table"), _id(name), _id2(name), version.cast("timestamp_ntz").alias("version"),
+                        F.col("_copies").alias("copies"), F.inline("_broken")).select(
+        "table", "id", "id2", "version", "constraint", "column", "copies")
+
+
 def violating_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     """One table's rows (as stored, repeats included) with a flag: breaks any constraint."""
     spec = TABLES[name]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentwise.operators import quality
@@ -39,6 +41,12 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_foreign_key(source_tables(spark, root))
 
 
+def migration_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored row that a migration would reject, with each constraint it breaks."""
+    tables = source_tables(spark, root)
+    return reduce(DataFrame.unionByName, (quality.row_violations(name, tables) for name in TABLES))
+
+
 def validate_email(spark: SparkSession, root: str) -> DataFrame:
     """Each renter's e-mail with its validity flag."""
     return quality.validate_email(Catalog(spark, root).renters)

@@ -30,14 +30,12 @@ def geocode_misses(spark: SparkSession, root: str) -> DataFrame:
     return enrich.geocode_misses(c.cities, c.countries, c.gazetteer)
 
 
-def enrich_cities(spark: SparkSession, root: str, cities: SnapshotStore, misses: SnapshotStore, as_of: AsOf = DEFAULT_AS_OF
-                  ) -> DataFrame:
+def enrich_cities(c: Catalog, cities: SnapshotStore, misses: SnapshotStore, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Weekly job: resolve the pending cities, publish the table's next version and report the cities not found.
 
     The first run starts from the source table, later ones from ``cities``, so
     only cities still pending are looked up again.  Returns the new version.
     """
-    c = Catalog(spark, root)
     latest = cities.latest()
     before = cities.read(version=latest) if latest else c.cities
     misses.write(enrich.geocode_misses(before, c.countries, c.gazetteer))
@@ -48,4 +46,4 @@ def enrich_cities(spark: SparkSession, root: str, cities: SnapshotStore, misses:
 def coordinate_enrichment(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF, base: str | None = None) -> DataFrame:
     """One enrichment run that writes ``cities`` and ``misses`` under ``base`` (a fresh run folder by default)."""
     base = base or run_folder(spark, "enrichment")
-    return enrich_cities(spark, root, SnapshotStore(spark, f"{base}/cities"), SnapshotStore(spark, f"{base}/misses"), as_of)
+    return enrich_cities(Catalog(spark, root), SnapshotStore(spark, f"{base}/cities"), SnapshotStore(spark, f"{base}/misses"), as_of)

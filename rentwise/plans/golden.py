@@ -101,6 +101,11 @@ def upsert_golden_records(spark: SparkSession, root: str, collection: SnapshotSt
     return upsert_records(GoldenRun.open(spark, root, as_of), collection, quarantine, collection)
 
 
+def stored_fields(collection: SnapshotStore, fields: list[str]) -> DataFrame:
+    """Chosen fields of every stored record; only their columns are read from storage."""
+    return collection.read().select(*fields)
+
+
 def golden_record_build(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Validated golden records, one per active renter that passes every rule."""
     return GoldenRun.open(spark, root, as_of).valid

@@ -206,6 +206,12 @@ class Catalog:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> "Catalog":
+        """The same tables, but for those given."""
+        other = Catalog(self.spark, self.root)
+        other._cache = self._cache | tables
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES or name == "gazetteer":
             return self.table(name)

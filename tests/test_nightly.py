@@ -51,10 +51,10 @@ def test_a_retrained_model_is_stored_and_used_again(spark, scratch_dir):
 def test_enrichment_publishes_cities_and_misses_and_then_changes_nothing(spark, scratch_dir):
     root = data_dir("sf0.001")
     cities, misses = (SnapshotStore(spark, f"{scratch_dir}/{name}") for name in ("cities", "misses"))
-    first = enrichment.enrich_cities(spark, root, cities, misses)
+    first = enrichment.enrich_cities(Catalog(spark, root), cities, misses)
     missing = {r["city_id"] for r in misses.read().collect()}
     assert missing == {r["city_id"] for r in enrichment.geocode_misses(spark, root).collect()}
     assert {r["city_id"] for r in first.where(~F.col("is_set")).collect()} == missing
     assert first.count() == Catalog(spark, root).cities.count()
-    second = enrichment.enrich_cities(spark, root, cities, misses, "2027-01-01 00:00:00")
+    second = enrichment.enrich_cities(Catalog(spark, root), cities, misses, "2027-01-01 00:00:00")
     assert sorted(first.collect()) == sorted(second.collect()) and cities.versions() == [1, 2]
