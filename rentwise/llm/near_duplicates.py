@@ -38,6 +38,8 @@ from rentwise.sources.storage import materialize
 COUNTERS = 1 << 20
 SLICES = 64
 MOST_MATCHES = 4
+# What comparing two documents costs, in runs read.
+COMPARISON = 8
 # Hash buckets in which a set's runs are counted to bound what two sets can share.
 BUCKETS = 128
 
@@ -117,13 +119,15 @@ def _prefixes(frequencies, size: int, percent: int):
             for found in _sets(batch.column(1), size):
                 n = len(found)
                 first = n - _least_shared(n, percent) + 1 if n else 0
-                common = np.maximum(counts[(found % COUNTERS).astype(np.int64)].astype(np.float64) - noise, 0)
-                order = np.lexsort((found, common))[: first + MOST_MATCHES - 1]
-                # Postings to read, plus candidates to compare: those that can reach k matches.
-                met = np.cumsum(common[order])
-                reach = np.minimum(first + np.arange(MOST_MATCHES), len(order)) - 1
-                cost = met[reach] + reach + n * met[reach] / np.arange(1, MOST_MATCHES + 1) if n else np.zeros(1)
-                k = int(np.argmin(cost)) + 1
+                seen = counts[(found % COUNTERS).astype(np.int64)]
+                order = np.lexsort((found, seen))[: first + MOST_MATCHES - 1]
+                common = np.maximum(seen[order].astype(np.float64) - noise, 0)
+                # Documents met in the part that counts for partners of equal size, plus those to compare: with k matches.
+                met = np.cumsum(common)
+                equal = n - -(-2 * percent * n // (100 + percent))
+                reach = np.minimum(equal + np.arange(MOST_MATCHES), len(order) - 1)
+                cost = met[reach] + reach + COMPARISON * met[reach] / np.arange(1, MOST_MATCHES + 1) if n else np.zeros(1)
+                k = int(np.argmin(cost[: max(_least_shared(n, percent), 1)])) + 1  # never more than similar sets share
                 sizes.append(n)
                 matches.append(k)
                 buckets.append(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=BUCKETS))
