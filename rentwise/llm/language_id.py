@@ -10,6 +10,7 @@ number of the most frequent words and n-grams, so its size does not grow.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,12 @@ from pyspark.sql import types as T
 
 from rentwise.sources.storage import materialize
 
-WORDS = 100_000
-NGRAMS = 100_000
+WORDS = 60_000
+NGRAMS = 60_000
 LONGEST_NGRAM = 5
 UNKNOWN = "und"
 # Scores of unseen words that a process remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -37,58 +38,75 @@ def _ngrams(word: str, size: int) -> set[str]:
 
 
 class LanguageModel:
-    """Log shares of the languages for known words and n-grams."""
+    """Log shares of the languages for known words and n-grams, as rows of two tables."""
 
     def __init__(self, words: pd.DataFrame, ngrams: pd.DataFrame):
         """Each frame has ``term``, ``lang`` and ``n``, the term's count in that language."""
         self.languages = sorted(set(words["lang"]))
-        self.words = self._shares(words)
-        self.ngrams = self._shares(ngrams)
-        self.seen: dict[str, np.ndarray] = {}
-
-    def _shares(self, counts: pd.DataFrame) -> dict[str, np.ndarray]:
-        """Per term the log of each language's share of it, all languages weighing the same."""
-        if counts.empty:
-            return {}
+        self.words, self.word_table = self._shares(words)
+        self.ngrams, self.ngram_table = self._shares(ngrams)
+        self.rows: dict[str, int] | None = None  # known words and those met so far
+
+    def _shares(self, counts: pd.DataFrame) -> tuple[dict[str, int], np.ndarray]:
+        """Each term's row, and there the log of each language's share of it, all languages weighing the same."""
         code, terms = pd.factorize(counts["term"])
         table = np.zeros((len(terms), len(self.languages)))
         table[code, np.searchsorted(self.languages, counts["lang"])] = counts["n"]
-        table = (table + 0.1) / (table.sum(axis=0) + 0.1 * len(terms))
+        table = (table + 0.1) / (table.sum(axis=0) + 0.1 * max(len(terms), 1))
         table = np.log(table / table.sum(axis=1, keepdims=True))
-        return dict(zip(terms, table.astype(np.float32)))
-
-    def word(self, word: str) -> np.ndarray:
-        found = self.words.get(word)
-        if found is None:
-            found = self.seen.get(word)
-        if found is None:
-            if len(self.seen) >= REMEMBERED:
-                self.seen.clear()
-            found = self.seen[word] = self._from_letters(word)
-        return found
-
-    def _from_letters(self, word: str) -> np.ndarray:
-        for size in range(LONGEST_NGRAM, 0, -1):
+        return dict(zip(terms, range(len(terms)))), table.astype(np.float32)
+
+    def _forget(self) -> None:
+        """Start afresh with the known words and room for new ones."""
+        self.rows = dict(self.words)
+        room = np.empty((REMEMBERED, len(self.languages)), np.float32)
+        self.table = np.concatenate([self.word_table, room])
+
+    def _row(self, word: str) -> int:
+        """The row of a word, made from its letters if it is new."""
+        row = self.rows.get(word)
+        if row is None:
+            row = self.rows[word] = len(self.rows)
+            self.table[row] = self._from_letters(word)
+        return row
+
+    def _from_letters(self, word: str) -> np.ndarray | float:
+        for size in range(min(LONGEST_NGRAM, len(word) + 2), 0, -1):
             known = [self.ngrams[gram] for gram in _ngrams(word, size) if gram in self.ngrams]
             if known:
-                return np.mean(known, axis=0)
-        return np.full(len(self.languages), -np.log(len(self.languages)), np.float32)
+                return self.ngram_table[known].sum(axis=0) / len(known)
+        return -np.log(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and the mean share that the text's words give it."""
         words = _WORD.findall(text.lower()) if text else []
         if not self.languages or not any(any(map(str.isalpha, word)) for word in words):
             return UNKNOWN, 0.0
-        logs = np.array(list(map(self.word, words)))
-        best = int(np.argmax(logs.sum(axis=0, dtype=np.float64)))
-        return self.languages[best], float(np.exp(logs[:, best]).mean(dtype=np.float64).clip(0, 1))
+        logs = np.zeros(len(self.languages))
+        parts = [words[at: at + REMEMBERED] for at in range(0, len(words), REMEMBERED)]
+        tables = []
+        for part in parts:
+            if self.rows is None or len(self.rows) + len(part) > len(self.table):
+                self._forget()
+            rows = list(map(self.rows.get, part))
+            if None in rows:
+                rows = [self._row(word) if row is None else row for word, row in zip(part, rows)]
+            tables.append(self.table[rows])
+            logs += tables[-1].sum(axis=0, dtype=np.float64)
+        best = int(np.argmax(logs))
+        share = sum(float(np.exp(table[:, best]).sum(dtype=np.float64)) for table in tables) / len(words)
+        return self.languages[best], min(share, 1.0)
 
 
 def _count_ngrams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        rows = [(gram, lang, n) for term, lang, n in zip(frame["term"], frame["lang"], frame["n"])
-                for size in range(1, LONGEST_NGRAM + 1) for gram in _ngrams(term, size)]
-        yield pd.DataFrame(rows, columns=["term", "lang", "n"]).groupby(["term", "lang"], as_index=False).sum()
+        for at in range(0, len(frame), 1000):  # a word has dozens of n-grams
+            counts: Counter = Counter()
+            for term, lang, n in frame.iloc[at: at + 1000][["term", "lang", "n"]].itertuples(index=False):
+                for size in range(1, LONGEST_NGRAM + 1):
+                    for gram in _ngrams(term, size):
+                        counts[gram, lang] += n
+            yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["term", "lang", "n"])
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
