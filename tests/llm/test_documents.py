@@ -79,6 +79,21 @@ def test_languages_of_odd_rows(spark):
     assert language_id.fit_languages(labelled.limit(0)).predict("the cat") == ("und", 0.0)
 
 
+def test_every_word_of_a_rare_language_counts(spark):
+    """Made-up words: one language has a hundred thousand of them, the other a few that occur once."""
+    rng = random.Random(4)
+    make = lambda letters: "".join(rng.choices(letters, k=8))
+    frequent, rare = [make("abcdefgh") for _ in range(100_000)], [make("abcdefgh") for _ in range(30)]
+    rows = [(" ".join(frequent[i: i + 1000] * 2), "big") for i in range(0, len(frequent), 1000)] + [(" ".join(rare), "small")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    texts = spark.createDataFrame([(" ".join(rare[i: i + 3]), "small") for i in range(0, 30, 3)] + [(" ".join(frequent[-3:]), "big")],
+                                  "text string, lang string")
+    for held in (language_id.HELD, 2000):
+        model = language_id.fit_languages(labelled, held=held)
+        got = language_id.predict_languages(texts, model).collect()
+        assert len(got) == 11 and all(r["lang"] == r["lang_pred"] for r in got)
+
+
 @pytest.mark.parametrize("sites", [3, 40])
 def test_lines_on_many_sites_stay_in_one_document(spark, sites):
     """Sites are counted exactly where the estimate is close to the threshold."""
