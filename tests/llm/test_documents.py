@@ -107,6 +107,15 @@ def test_lines_on_many_sites_stay_in_one_document(spark, sites):
     assert got.columns == docs.columns and sorted(map(tuple, got.collect()), key=str) == sorted(expected + ODD, key=str)
 
 
+def test_short_lines_need_more_sites(spark):
+    """Length is counted in characters, so lines without blanks are found too."""
+    notice, unspaced, menu, said = "All rights reserved.", "本网站所有内容均受版权保护未经许可不得转载", "Share this", "He said no."
+    rows = [(i, "\n".join([f"text {i}", "\r", notice, unspaced, menu] + [said] * (i < 8)), "en", f"s{i}", 0) for i in range(9)]
+    got = line_spread.drop_widespread_lines(spark.createDataFrame(rows, DOCS), 3).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {
+        i: rows[0][1] if i == 0 else "\n".join([f"text {i}", "\r"] + [said] * (i < 8)) for i in range(9)}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")
