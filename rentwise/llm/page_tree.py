@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 BLOCKS = frozenset((
     "html body main article section nav aside header footer div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot "
     "tr td th caption blockquote pre figure figcaption address form fieldset details summary dialog center").split())
 #: Elements whose content is no text of the page.
-HIDDEN = frozenset("script style title textarea select button template iframe object svg math noscript".split())
+HIDDEN = frozenset("script style title textarea select button template iframe object svg annotation annotation-xml noscript".split())
 #: What a new element ends when it stands directly in it; all end a paragraph.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
@@ -38,8 +39,11 @@ class PageTree:
             tag = (found[2] or found[5] or "").lower()
             closing = found[1] or found[4]
             if tag in HIDDEN and not closing:
-                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else length
+                if tag in ("button", "select"):
+                    at = self._control_end(html, at, tag, {self.tags[block] for block in stack})
+                elif tag != "svg" or not (found[3] or found[6] or "").endswith("/"):
+                    end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+                    at = end.end() if end else length
             elif tag == "a":
                 links = 0 if closing else 1
             elif tag == "br":
@@ -59,6 +63,21 @@ class PageTree:
                     self.depths.append(self.depths[stack[-1]] + 1)
                     stack.append(len(self.tags) - 1)
 
+    @staticmethod
+    def _control_end(html: str, at: int, tag: str, around: set[str]) -> int:
+        """Where a button or select ends; one that its parent ends, or the next of its kind, has no blocks in it."""
+        block, inside = None, Counter()
+        for found in TAG.finditer(html, at):
+            name, closing = (found[2] or found[5] or "").lower(), found[1] or found[4]
+            if name == tag:
+                return found.end() if closing else found.start() if block is None else block
+            if name in BLOCKS:
+                block = found.start() if block is None else block
+                if closing and not inside[name] and name in around:
+                    return block
+                inside[name] += -1 if closing and inside[name] else not closing
+        return len(html) if block is None else block
+
     def _text(self, block: int, text: str, links: int) -> None:
         if not text:
             return

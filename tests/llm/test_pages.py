@@ -24,6 +24,9 @@ def model():
     (f"<main><p>{PROSE}</p><div class='cookie-consent'><p>We use cookies.</p></div><script>var a='<p>x</p>'</script><p>{PROSE}</p>"
      f"<section id=comments><p>{PROSE}</p></section></main>", f"{PROSE}\n\n{PROSE}"),
     (f"<article><p title='a > b'>{PROSE}</p><!-- <p>no</p> --><form>Name <input><button>Go</button></form></article>", PROSE),
+    (f"<article><p><svg class='icon'/>{PROSE}</p><p>{PROSE} <math><mi>x</mi></math></p></article>", f"{PROSE}\n\n{PROSE} x"),
+    (f"<article><div><button>Go</div><p>{PROSE}</p><div><select><option>One</div><p>{PROSE}</p></article>", f"{PROSE}\n\n{PROSE}"),
+    (f"<article><div><button><div>Go</div></button></div><p>{PROSE}</p></article>", PROSE),
     ("<div>" * 3000 + "deep" + "</div>" * 3000, None), ("<p <a 'unclosed \" < & &#xZZ; &bogus;", None)])
 def test_main_text(model, html, text):
     got = model.texts([html])
