@@ -26,8 +26,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_identification(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a recognisable language; fill in missing languages."""
-    judged = predict_languages(docs, fit_languages(docs))
+    """Drop texts without a recognisable language; fill in missing languages.
+
+    Where no text is labelled there is nothing to recognise a language by: all
+    texts that have letters stay, and their language stays null.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = predict_languages(docs, model)
     kept = judged.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

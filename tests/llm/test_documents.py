@@ -116,6 +116,12 @@ def test_short_lines_need_more_sites(spark):
         i: rows[0][1] if i == 0 else "\n".join([f"text {i}", "\r"] + [said] * (i < 8)) for i in range(9)}
 
 
+def test_without_labels_all_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "The cat sat down.", None, "a", 17), (2, "12 %", None, "a", 4), (3, None, None, "a", 0), (4, "猫", None, "a", 1)], DOCS)
+    got = corpus_pipeline.language_identification(spark, docs, "")
+    assert got.columns == docs.columns and sorted((r["doc_id"], r["lang"]) for r in got.collect()) == [(1, None), (4, None)]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")
