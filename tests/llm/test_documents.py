@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,48 @@ def test_outliers_go_and_their_number_does_not_shift_the_measure(spark):
     assert {r["doc_id"]: r["kept"] for r in judged.collect()} == {i: i % 3 != 0 for i in range(900)}
 
 
+def ordinary(rng: random.Random, sentences: int) -> str:
+    """Made-up prose."""
+    letters = lambda: "".join(rng.choices("aeioulmnrst", k=rng.randint(2, 9)))
+    return ". ".join(" ".join(letters() for _ in range(12)).capitalize() for _ in range(sentences))
+
+
+@pytest.mark.parametrize("n", [12, 180])
+def test_small_tables_are_judged_too(spark, n):
+    rng = random.Random(n)
+    rows = [(i, ordinary(rng, rng.randint(3, 30)), "en" if i % 2 else None, "ab"[i % 5 % 2], 0) for i in range(n)]
+    rows = [(i, text.upper().replace(" ", "$$ ") if i % 6 == 0 else text, *more) for i, text, *more in rows]
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, DOCS))
+    assert sorted(map(tuple, kept.collect())) == [row for row in rows if row[0] % 6]
+
+
+def test_a_rare_language_is_measured_by_all_documents(spark):
+    rng = random.Random(3)
+    rows = [(i, ordinary(rng, rng.randint(3, 30)), "en", "a", 0) for i in range(300)]
+    rows += [(300, ordinary(rng, 9), "xx", "b", 0), (301, ordinary(rng, 9).upper().replace(" ", "$$ "), "yy", "b", 0)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, DOCS))
+    assert [r["doc_id"] for r in judged.filter("not kept").collect()] == [301]
+
+
+def test_the_fit_equals_one_on_all_rows_at_once(spark):
+    """The covariance of the tightest half, found by sorting all distances in memory until nothing changes."""
+    rng = np.random.default_rng(8)
+    rows = np.vstack([rng.normal(0, [1, 2, 1, 3, 1, 1], (700, 6)), rng.normal(9, 1, (300, 6))])
+    table = spark.createDataFrame([("k", "en", False, 1.0, *map(float, row)) for row in rows],
+                                  ["kind", "lang", "base_failed", "weight", *quality_rules.FEATURES])
+    model = quality_rules.fit_groups(table).first()
+    centre, precision, half = np.median(rows, axis=0), np.eye(6), None
+    while True:
+        off = rows - centre
+        closest = np.sort(np.argsort(np.einsum("ij,jk,ik->i", off, precision, off))[:500])
+        if half is not None and np.array_equal(half, closest):
+            break
+        half, centre = closest, rows[closest].mean(axis=0)
+        precision = np.linalg.inv(np.cov(rows[closest].T, bias=True) + np.diag(np.square(quality_rules.FLOORS)))
+    assert np.allclose(model["centre"], centre, atol=0.1)
+    assert np.allclose(np.reshape(model["precision"], (6, 6)), precision, atol=0.15 * precision.max())
+
+
 def test_quality_rules_on_odd_rows(spark):
     docs = spark.createDataFrame(ODD, DOCS)
     judged = quality_rules.judge_documents(docs.withColumn("kept", F.lit("clash")))
