@@ -51,12 +51,37 @@ EXAMPLES = tuple(
     for text in ("<a href='/a'>More</a> <a href='/b'>News</a>", f"<p>I do not agree with this at all.</p><p>{_PROSE}</p>"))
 
 
+def _around_content(page: PageTree, own: list[str]) -> set[int]:
+    """Elements that hold ``main``, the longest article or most of the text, comments left aside.
+
+    Their names speak of the page's layout (``has-sidebar``, ``widget``), not of what they hold.
+    """
+    length, aside = [0] * len(own), []
+    for i, (purpose, parent) in enumerate(zip(own, page.parents)):
+        aside.append(purpose == "talk" or page.tags[i] in ("aside", "nav") or bool(i and aside[parent]))
+    for block, text, _ in page.runs:
+        length[block] += 0 if aside[block] else len(text)
+    for i in range(len(own) - 1, 0, -1):
+        length[page.parents[i]] += length[i]
+    articles = [i for i, tag in enumerate(page.tags) if tag == "article" and length[i]]
+    core = {i for i, tag in enumerate(page.tags) if tag == "main"} | set(sorted(articles, key=length.__getitem__)[-1:])
+    found = {i for i, n in enumerate(length) if 2 * n > length[0]}
+    for i in core:
+        while i and page.parents[i] not in found:
+            i = page.parents[i]
+            found.add(i)
+    return found
+
+
 def _purposes(page: PageTree) -> list[str]:
     """What each element is for, by its own words or else by those of the elements around it."""
+    own = [next((_PURPOSE[word] for word in (tag, *names) if word in _PURPOSE), "") if tag not in ("html", "body", "main", "article") else ""
+           for tag, names in zip(page.tags, page.names)]
+    around = _around_content(page, own)
     found: list[str] = []
-    for tag, names, parent in zip(page.tags, page.names, page.parents):
-        words = () if tag in ("html", "body", "main", "article") else (tag, *names)
-        found.append(next((_PURPOSE[word] for word in words if word in _PURPOSE), found[parent] if found else "none"))
+    for i, (purpose, parent) in enumerate(zip(own, page.parents)):
+        told = purpose if purpose == "talk" or page.tags[i] in ("aside", "nav") or i not in around else ""
+        found.append(told or (found[parent] if found else "none"))
     return found
 
 

@@ -245,10 +245,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
 
 def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group; rows without id stay."""
-    others = near_duplicate_groups(docs, size, percent).filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.filter("doc_id is null"))
+    """One of the rows of ``docs`` of each group, the same one in every run.
+
+    A document is an id with a text: different texts that share an id stand in
+    groups of their own, and rows that repeat both count once.
+    """
+    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("/"), F.coalesce("text", F.lit("")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"), "text")
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "text"), size, percent)
+    others = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(others, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

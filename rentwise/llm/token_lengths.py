@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentwise.llm.byte_pairs import byte_pair_encoding, tokenizer_folder
+from rentwise.sources.storage import materialize
 
 # Lengths summed within one task; the sums of whole blocks are then added up.
 BLOCK = 1 << 14
@@ -43,8 +44,10 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     longer ones, ``share_whole`` of all documents not cut, ``tokens_whole`` in
     those, and ``tokens_kept`` when longer ones are truncated to the limit.
     An empty histogram gives no rows.  Limits between two lengths keep what the
-    next lower one keeps plus ``docs_cut`` tokens for each step up.
+    next lower one keeps plus ``docs_cut`` tokens for each step up.  The
+    histogram is written out first, since two aggregations read it.
     """
+    histogram = materialize(histogram, "length-histogram")
     rows = histogram.select("n_tokens", "n_docs", F.floor(F.col("n_tokens") / BLOCK).alias("block"),
                             (F.col("n_tokens") * F.col("n_docs")).alias("tokens"))
     blocks = rows.groupBy("block").agg(F.sum("n_docs").alias("block_docs"), F.sum("tokens").alias("block_tokens"))

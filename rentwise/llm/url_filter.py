@@ -20,8 +20,8 @@ from rentwise.sources.storage import materialize
 
 # How much of a host's score comes from its neighbours, not from being a seed.
 DAMPING = 0.75
-# Links that score travels at most; what would go further is under DAMPING ** STEPS, three percent.
-STEPS = 12
+# Scores have settled when no host gains more than this part of the mean score in one job of a few steps.
+SETTLED = 1e-4
 STEPS_PER_JOB = 4
 # A host is blocked when its distrust passes its trust and this many times the mean over all hosts.
 LEVEL = 1.0
@@ -55,20 +55,24 @@ def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     return hosts.join(fits, "host", "left")
 
 
-def _spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
+def _spread(links: DataFrame, seeds: DataFrame, n_hosts: int) -> DataFrame:
     """Personalised PageRank of each ``kind``: ``kind``, ``host`` and ``score``.
 
     ``links(kind, source, target, share)`` pass a host's score on in shares;
-    ``seeds(kind, host, seed)`` sum to 1 for each kind.
+    ``seeds(kind, host, seed)`` sum to 1 for each kind.  Scores only rise, by
+    less and less, until what still travels matters to none of ``n_hosts``.
     """
     base = seeds.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("score"))
-    scores = seeds.select("kind", "host", F.col("seed").alias("score"))
-    for step in range(1, STEPS + 1):
-        moved = scores.join(links.withColumnRenamed("source", "host"), ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        scores = base.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_JOB == 0:
-            scores = materialize(scores, "host-scores")
+    scores, risen = base, 1.0
+    while risen * n_hosts > SETTLED:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(STEPS_PER_JOB):
+            moved = scores.join(links.withColumnRenamed("source", "host"), ["kind", "host"]).select(
+                "kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
+            scores = base.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = materialize(scores, "host-scores")
+        rise = F.max(F.col("score") - F.coalesce("before", F.lit(0.0)))
+        risen = scores.join(before, ["kind", "host"], "left").agg(rise).first()[0] or 0.0
     return scores
 
 
@@ -89,9 +93,10 @@ def host_verdicts(links: DataFrame, hosts: DataFrame, level: float = LEVEL) -> D
     both = materialize(_shares(links, "allow", "source", "target").union(_shares(links, "block", "target", "source")), "host-links")
     chosen = hosts.filter("stance is not null").select(F.col("stance").alias("kind"), "host")
     seeds = materialize(chosen.join(chosen.groupBy("kind").agg((1 / F.count("*")).alias("seed")), "kind"), "host-seeds")
-    scores = _spread(both, seeds).groupBy("host").pivot("kind", ["allow", "block"]).agg(F.sum("score"))
+    n_hosts = hosts.count()
+    scores = _spread(both, seeds, n_hosts).groupBy("host").pivot("kind", ["allow", "block"]).agg(F.sum("score"))
     trust, distrust = F.coalesce("allow", F.lit(0.0)), F.coalesce("block", F.lit(0.0))
-    bad = (distrust > trust) & (distrust * hosts.count() > level)
+    bad = (distrust > trust) & (distrust * n_hosts > level)
     return hosts.select("host").join(scores, "host", "left").select(
         "host", trust.alias("trust"), distrust.alias("distrust"), F.when(bad, "block").otherwise("allow").alias("host_verdict"))
 

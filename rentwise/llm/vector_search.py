@@ -103,6 +103,22 @@ def _solve(k: int):
     return run
 
 
+def _query_parts(homes: dict[int, int]) -> tuple[Column, Column]:
+    """The first part and the number of parts for the queries of each home group, from how many there are.
+
+    Small groups share a part and large ones have several, so a vector is
+    copied at most once for every full block of queries.
+    """
+    found, part, held = {-1: (0, 1)}, 0, 0
+    for home, n in sorted(homes.items()):
+        if held and held + n > QUERY_BLOCK:
+            part, held = part + 1, 0
+        found[home] = part, max(-(-n // QUERY_BLOCK), 1)
+        part, held = part + found[home][1] - 1, held + n if n <= QUERY_BLOCK else QUERY_BLOCK
+    of = lambda at: F.create_map(*(F.lit(x) for home, places in found.items() for x in (home, places[at])))[F.col("home")]
+    return of(0), of(1)
+
+
 def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS) -> DataFrame:
     """The ``k`` other vectors with the highest inner product for every row that ``is_query`` marks.
 
@@ -113,7 +129,8 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int, pivot
     rows.  Rows without id or vector take no part.  Repeated rows of an id are
     one vector.
     """
-    vectors = materialize(vectors.filter("id is not null and vector is not null").withColumn("query", is_query).dropDuplicates(["id"]),
+    vectors = vectors.select("id", "vector", is_query.alias("query"))
+    vectors = materialize(vectors.filter("id is not null and vector is not null").dropDuplicates(["id"]),
                           "vectors")
     centres = choose_pivots(vectors, pivots)
     if not centres.size:
@@ -131,17 +148,13 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int, pivot
         _needed(centres, summaries, k), "id long, vector array<double>, home int, group int")
     parts = {row["group"]: -(-row["n"] // VECTOR_BLOCK) for row in summaries}
     blocks = F.create_map(*(F.lit(x) for pair in parts.items() for x in pair))[F.col("group")]
-    query_blocks = {row["home"]: -(-row["n"] // QUERY_BLOCK)
-                    for row in placed.filter("query").groupBy(F.col("group").alias("home")).agg(F.count("*").alias("n")).collect()}
-    if not query_blocks:
-        query_blocks = {-1: 1}
-    of_home = F.create_map(*(F.lit(x) for pair in query_blocks.items() for x in pair))[F.col("home")]
-    queries = materialize(wanted.withColumn("part", F.pmod(F.xxhash64("id"), of_home)), "routed-queries")
-
-    places = materialize(queries.select("home", "part", "group").distinct(), "query-places")
+    first, parts = _query_parts({row["group"]: row["n"] for row in placed.filter("query").groupBy("group").agg(F.count("*").alias("n")).collect()})
+    queries = materialize(wanted.select("id", "vector", "group", (first + F.pmod(F.xxhash64("id"), parts)).alias("part")), "routed-queries")
+
+    places = materialize(queries.select("part", "group").distinct(), "query-places")
     copies = placed.select("id", "vector", "group", F.pmod(F.xxhash64("id"), blocks).alias("block")).join(places, "group")
     queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    key = ["home", "part", "group", "block"]
+    key = ["part", "group", "block"]
     found = queries.groupBy(*key).cogroup(copies.groupBy(*key)).applyInArrow(_solve(k), "query_id long, vec_id long, score long")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

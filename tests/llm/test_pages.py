@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from rentwise.llm import html_text, url_filter
@@ -87,6 +88,37 @@ def test_distrust_reaches_who_links_to_blocked_hosts(spark):
     assert empty.count() == 0
 
 
+def test_reputation_equals_repeated_matrix_steps(spark):
+    """A chain of thirty hosts up to a blocked one, and random links, against PageRank in memory."""
+    rng = random.Random(4)
+    links = {(f"c{i}", f"c{i + 1}"): 1 for i in range(30)} | {(f"r{rng.randrange(12)}", f"r{rng.randrange(12)}"): rng.randint(1, 4) for _ in range(40)}
+    stances = {"c30": "block", "r1": "block", "r2": "allow", "r3": "allow"}
+    names = sorted({host for link in links for host in link} | set(stances))
+    hosts = spark.createDataFrame([(host, stances.get(host)) for host in names], "host string, stance string")
+    table = spark.createDataFrame([(*link, n) for link, n in links.items()], "source string, target string, n long")
+    got = {r["host"]: (r["trust"], r["distrust"]) for r in url_filter.host_verdicts(table, hosts).collect()}
+    counts = np.zeros((len(names), len(names)))
+    for (source, target), n in links.items():
+        counts[names.index(source), names.index(target)] = n
+    for at, kind, matrix in ((0, "allow", counts), (1, "block", counts.T)):
+        seeds = np.array([stances.get(host) == kind for host in names], float)
+        shares = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        score = seeds = seeds / seeds.sum()
+        for _ in range(300):
+            score = (1 - url_filter.DAMPING) * seeds + url_filter.DAMPING * score @ shares
+        assert np.allclose([got[host][at] for host in names], score, atol=1e-4 / len(names))
+    assert got["c0"][1] > 0
+
+
+@pytest.mark.parametrize("before, after", [
+    ("<div class='elementor-widget'><article>", "</article></div>"), ("<div class='search-results'><main>", "</main></div>"),
+    ("<div class='content has-sidebar'>", "</div>"), ("<form id='page-form'><div class='banner-layout'><article>", "</article></div></form>")])
+def test_wrappers_named_for_their_layout_keep_their_text(model, before, after):
+    menu, talk = "<nav><a href=/>Home</a></nav>", f"<section class='comments'><article class='comment'><p>{PROSE}</p></article></section>"
+    html = f"<body>{menu}{before}<h1>The river</h1><p>{PROSE}</p><p>{PROSE} Again.</p>{after}<aside class='related'><article><a href=/b>More</a></article></aside>{talk}</body>"
+    assert model.texts([html]) == [f"The river\n\n{PROSE}\n\n{PROSE} Again."]
+
+
 def test_hosts_are_cut_like_by_hand(spark):
     rng = random.Random(8)
     urls = ["".join(rng.choice(["http", "://", "/", "?", "#", "A.b", "é", " "]) for _ in range(rng.randint(0, 8))) for _ in range(200)]

@@ -66,7 +66,8 @@ def test_groups_with_repeated_rows_and_missing_ids(spark):
     assert found(spark, []) == []
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int, node string")
     kept = near_duplicates.keep_one_per_group(docs)
-    assert kept.columns == docs.columns and sorted((r["doc_id"] for r in kept.collect()), key=str) == [3, None]
+    # Two texts share the id 5: neither is lost, and each stays once.
+    assert kept.columns == docs.columns and sorted(r["text"] for r in kept.collect()) == [a, b]
 
 
 def test_components_of_chains_and_stars(spark):
