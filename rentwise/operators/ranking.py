@@ -8,12 +8,17 @@ sorts a whole customer's rentals in one task:
 * the newest-ten cut uses ``row_number() <= n``, which Spark plans as a
   partial ``WindowGroupLimit`` before the shuffle, so at most ``n`` rows per
   customer and task cross the network;
-* ``recency_rank`` numbers every rental, so it splits customers with more rows
-  than one task should sort into day buckets and adds per-bucket offsets.
+* ``recency_rank`` numbers every rental, so it sorts by ranges that may cut a
+  customer, or a single day, and carries the numbers on from range to range.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,50 +136,60 @@ def rental_id_list(recent: DataFrame) -> DataFrame:
         F.array_join(F.transform(ids, lambda r: r["rental_id"].cast("string")), ", ").alias("rental_ids"))
 
 
-# Rows of one customer that one task may number; larger customers are split by day.
+# Rentals that one task sorts and numbers.
 DEFAULT_SPLIT_ROWS = 1_000_000
 
 
+def _numbering():
+    """The function that numbers sorted rentals, made here so that Spark ships its code to the workers."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number the rows of each customer 1, 2, ... in sorted batches whose second column is the customer."""
+        last, count = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            customer = batch.column(1)
+            known = np.asarray(customer.is_valid())
+            value = customer.fill_null(0).to_numpy()
+            starts = np.concatenate([[0], np.flatnonzero((value[1:] != value[:-1]) | (known[1:] != known[:-1])) + 1])
+            sizes = np.diff(np.append(starts, len(value)))
+            number = np.arange(1, len(value) + 1) - np.repeat(starts, sizes)
+            if (value[0], known[0]) == last:
+                number[:sizes[0]] += count
+            last, count = (value[-1], known[-1]), int(number[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number)], [*batch.schema.names, "local"])
+
+    return numbered
+
+
 def recency_rank(current: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Number every customer's rentals 1, 2, ... from newest to oldest.
 
     A plain ``row_number`` over ``partitionBy(customer_id)`` would sort the
     corporate account (a tenth of the table) in a single task.  Instead:
 
-    1. count rows per customer (map-side partial aggregation); customers with
-       more than ``split_rows`` rows are hot -- there are at most
-       rows / ``split_rows`` of them, so their ids are broadcast;
-    2. a hot customer's rows are split into buckets by rental day, every
-       other customer is one bucket; rows are numbered within
-       (customer, bucket) -- the only full shuffle, and no task holds more
-       than one bucket's rows of a customer;
-    3. per (customer, bucket): the row count, and as offset the rows of the
-       customer's newer buckets (a window over the small bucket table);
-    4. rank = offset + number within the bucket.  The bucket table is joined
-       on the keys the rows are already partitioned by, so only it moves.
-
-    The three columns needed are materialized once, since three parts of the
-    plan read them and would otherwise each recompute (and re-shuffle) the
-    input.
+    1. rentals are sorted in ranges of about ``split_rows`` by customer, date
+       and id, so a range may end within a customer and within a day;
+    2. each range numbers its own part of a customer as it passes by;
+    3. a part that continues an earlier range adds what the customer had
+       there.  Only the first customer of a range can be one that continues,
+       so there are fewer such parts than ranges, and they are broadcast.
     """
     base = materialize(current.select("rental_id", "customer_id", "rental_date"), "recency")
-    hot = (base.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > split_rows).select("customer_id", F.lit(True).alias("hot")))
-    day = F.floor(F.unix_micros(F.col("rental_date").cast("timestamp")) / F.lit(86_400_000_000)).cast("long")
-    keyed = (base.join(F.broadcast(hot), "customer_id", "left")
-             .select("rental_id", "rental_date", "customer_id",
-                     F.coalesce(F.col("customer_id"), F.lit(0)).alias("k_customer"),
-                     F.col("customer_id").isNull().alias("k_null"),
-                     F.when(F.col("hot"), day).otherwise(F.lit(0)).cast("long").alias("k_bucket")))
-    keys = ["k_customer", "k_null", "k_bucket"]
-    numbered = keyed.withColumn("local", F.row_number().over(
-        Window.partitionBy(*keys).orderBy(F.desc("rental_date"), F.desc("rental_id"))))
-    buckets = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    newer = (Window.partitionBy("k_customer", "k_null").orderBy(F.desc("k_bucket"))
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = buckets.select(*keys, F.coalesce(F.sum("rows").over(newer), F.lit(0)).alias("offset"))
-    return numbered.join(offsets, keys, "inner").select(
-        "rental_id", "customer_id", "rental_date", (F.col("offset") + F.col("local")).cast("long").alias("recency"))
+    ranges = max(1, math.ceil(base.count() / split_rows))
+    order = [F.asc("customer_id"), *newest_first()]
+    placed = base.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id())
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in placed.schema)
+    numbered = materialize(placed.mapInArrow(_numbering(), f"{schema}, local long"), "numbered-rentals")
+
+    parts = numbered.groupBy("customer_id", "range").agg(F.max("local").alias("n"))
+    earlier = Window.partitionBy("customer_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("customer_id", "range", F.sum("n").over(earlier).alias("carried")).where("carried is not null")
+    carried = carried.select(F.col("customer_id").alias("of"), F.col("range").alias("into"), "carried")
+    here = F.col("customer_id").eqNullSafe(F.col("of")) & (F.col("range") == F.col("into"))
+    return numbered.join(F.broadcast(carried), here, "left").select(
+        "rental_id", "customer_id", "rental_date", (F.col("local") + F.coalesce("carried", F.lit(0))).alias("recency"))
 
 
 # Favourites computed together: (kind, label column, how many ranks).

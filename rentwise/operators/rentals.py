@@ -152,6 +152,11 @@ def active_renters(renters: DataFrame) -> DataFrame:
     return renters.where(F.col("active") == 1)
 
 
+def of_active(rows: DataFrame, renters: DataFrame) -> DataFrame:
+    """The ``rows(customer_id, ...)`` of active renters."""
+    return rows.join(active_renters(renters).select("customer_id"), "customer_id", "left_semi")
+
+
 FACT_COLUMNS = [
     "rental_id", "customer_id", "rental_date", "return_date", "film_id", "title", "release_year",
     "length", "category", "amount", "rental_duration", "is_completed", "is_overdue", "store",
@@ -159,19 +164,19 @@ FACT_COLUMNS = [
 
 
 def rental_facts(current: DataFrame, payments: DataFrame, inventory: DataFrame, films: DataFrame,
-                 renters: DataFrame, labels: DataFrame, stores: DataFrame, as_of: AsOf) -> DataFrame:
-    """Every current rental of an active renter with its film, value, duration and store.
+                 renters: DataFrame | None, labels: DataFrame, stores: DataFrame, as_of: AsOf) -> DataFrame:
+    """Every current rental of an active renter with its film, value, duration and store; of anyone without ``renters``.
 
     Each rental keeps exactly one row: payments are aggregated per rental
     before the join, and actors are not joined here.  Payments are joined first,
     while the rentals still lie by ``rental_id``.
     """
     dims = bounded_broadcast(copy_dimension(inventory, films, labels, stores), inventory)
-    active = active_renters(renters).select("customer_id")
     facts = (current.select("rental_id", "rental_date", "inventory_id", "customer_id", "return_date")
-             .join(payment_totals(payments).select("rental_id", "paid"), "rental_id", "left")
-             .join(active, "customer_id", "left_semi")
-             .join(dims, "inventory_id", "left"))
+             .join(payment_totals(payments).select("rental_id", "paid"), "rental_id", "left"))
+    if renters is not None:
+        facts = of_active(facts, renters)
+    facts = facts.join(dims, "inventory_id", "left")
     completed, days, overdue = duration_columns(as_of)
     return facts.select(
         "rental_id", "customer_id", "rental_date", "return_date", "film_id", "title",

@@ -8,6 +8,7 @@ others with what they break, so the written tables are always consistent.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,11 @@ def migrate_configured(spark: SparkSession, root: str, target: str, tables: Iter
     """Copy the listed ``(table, depends_on)`` into ``target``, parents first; returns the rows written and set aside.
 
     Rows set aside lie under ``target/quarantine`` with the constraints they
-    break.  A cycle or an unlisted parent fails before anything is written.
+    break.  Every table also depends on the parents that its foreign keys
+    name, whatever the list says.  A cycle or an unlisted parent fails before
+    anything is written.
     """
-    parents = {name: list(depends_on) for name, depends_on in tables}
+    parents = {name: sorted({*depends_on, *(fk.parent for fk in FOREIGN_KEYS if fk.child == name)} - {name}) for name, depends_on in tables}
     order = quality.dependency_order(list(parents), tuple(ForeignKey(n, "", p, "") for n, above in parents.items() for p in above))
     source, written, report = Catalog(spark, root), {}, []
     for name in order:
@@ -66,6 +69,25 @@ def configured_migration(spark: SparkSession, root: str) -> DataFrame:
     return migrate_configured(spark, root, run_folder(spark, "configured-migration"))
 
 
+def quarantined_rows(spark: SparkSession, target: str, tables: Iterable[str]) -> DataFrame:
+    """``table``, ``id``, ``id2`` and the ``broken`` constraints of every row that a migration into ``target`` set aside."""
+    rows = []
+    for name in tables:
+        columns = TABLES[name].schema.names
+        id2 = F.col(columns[1]) if name == "film_cast" else F.lit(None)
+        rows.append(spark.read.parquet(f"{target}/quarantine/{name}.parquet").select(
+            F.lit(name).alias("table"), F.col(columns[0]).cast("long").alias("id"), id2.cast("long").alias("id2"),
+            F.array_sort(F.array_distinct("broken")).alias("broken")))
+    return reduce(DataFrame.union, rows)
+
+
+def migration_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that a migration of all tables sets aside, with what each one breaks."""
+    target = run_folder(spark, "configured-migration")
+    migrate_configured(spark, root, target)
+    return quarantined_rows(spark, target, TABLES)
+
+
 def initial_customer_load(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF, base: str | None = None) -> DataFrame:
     """Migrate the extracts, resolve city coordinates and publish the golden records of what was written.
 

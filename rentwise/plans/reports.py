@@ -1,8 +1,9 @@
 """Path-level entry points for the rental facts and customer views.
 
 Each function takes a Spark session and the folder holding the source tables
-(``<root>/<table>.parquet``) and returns a lazy DataFrame; nothing runs until
-the caller writes or collects it.
+(``<root>/<table>.parquet``) and returns a DataFrame.  ``customer_metrics`` and
+``recency_rank`` write shared intermediate data at once; the others run when
+the caller writes or collects them.
 """
 
 from __future__ import annotations
@@ -69,33 +70,38 @@ def customer_metrics(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF
 
 def category_frequency(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Rentals and latest rental date per active renter and film category."""
-    return ranking.category_frequency(RentalViews.open(spark, root, as_of).facts)
+    v = RentalViews.open(spark, root, as_of)
+    return v.of_active(ranking.category_frequency(v.facts_of_all))
 
 
 def favourite_store(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Most used store label per active renter."""
-    return ranking.favourite_store(RentalViews.open(spark, root, as_of).facts)
+    v = RentalViews.open(spark, root, as_of)
+    return v.of_active(ranking.favourite_store(v.facts_of_all))
 
 
 def favourite_categories(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Three most rented categories per active renter."""
-    return ranking.favourite_categories(RentalViews.open(spark, root, as_of).facts)
+    v = RentalViews.open(spark, root, as_of)
+    return v.of_active(ranking.favourite_categories(v.facts_of_all))
 
 
 def favourite_title(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Most rented title per active renter."""
-    return ranking.favourite_title(RentalViews.open(spark, root, as_of).facts)
+    v = RentalViews.open(spark, root, as_of)
+    return v.of_active(ranking.favourite_title(v.facts_of_all))
 
 
 def favourite_year(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Most rented release year per active renter."""
-    return ranking.favourite_year(RentalViews.open(spark, root, as_of).facts)
+    v = RentalViews.open(spark, root, as_of)
+    return v.of_active(ranking.favourite_year(v.facts_of_all))
 
 
 def favourite_actor(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Most seen actor per active renter."""
     v = RentalViews.open(spark, root, as_of)
-    return ranking.favourite_actor(v.facts, v.catalog.film_cast)
+    return v.of_active(ranking.favourite_actor(v.facts_of_all, v.catalog.film_cast))
 
 
 def rental_id_list(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

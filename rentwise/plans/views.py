@@ -53,6 +53,18 @@ class RentalViews:
                                      self.store_labels, c.stores, self.as_of)
         return materialize(facts, "facts") if self.shared else facts
 
+    @cached_property
+    def facts_of_all(self) -> DataFrame:
+        """Facts of inactive renters too, for counts per renter that drop those afterwards.
+
+        Meeting the renters first would bring all rentals of one renter into one task.
+        """
+        c = self.catalog
+        return rentals.rental_facts(self.current, c.payments, c.inventory, c.films, None, self.store_labels, c.stores, self.as_of)
+
+    def of_active(self, rows: DataFrame) -> DataFrame:
+        return rentals.of_active(rows, self.catalog.renters)
+
     def share_facts(self) -> "RentalViews":
         """Materialize the facts once for a job that derives several results from them."""
         self.shared = True
@@ -76,8 +88,7 @@ class RentalViews:
         if self.shared:
             return ranking.last_rentals(self.facts, self.as_of)
         c = self.catalog
-        active = rentals.active_renters(c.renters).select("customer_id")
-        newest = ranking.latest_rentals(self.current.join(active, "customer_id", "left_semi"))
+        newest = self.of_active(ranking.latest_rentals(self.current))
         facts = rentals.rental_facts(newest, c.payments, c.inventory, c.films, c.renters, self.store_labels, c.stores, self.as_of)
         return ranking.recent_rentals_view(facts, self.as_of)
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from rentwise.operators.quality import DependencyError, violating_rows
 from rentwise.plans import checks, onboarding, successive
+from rentwise.plans.golden import GoldenRun
+from rentwise.plans.views import RentalViews
+from rentwise.sources.snapshots import SnapshotStore
+from rentwise.sources.tables import Catalog
 from tests.conftest import data_dir
 
 
@@ -18,21 +24,70 @@ def test_listed_violations_cover_the_counted_rows(spark, table):
     assert rows == violating_rows(table, checks.source_tables(spark, root)).where("_violates").count()
 
 
-def test_configured_migration_keeps_every_constraint(spark, scratch_dir):
-    root = data_dir("odd")
-    report = {r[0]: r[1:] for r in onboarding.migrate_configured(spark, root, scratch_dir, reversed(onboarding.ALL_TABLES)).collect()}
+@pytest.fixture(scope="module")
+def migrated(spark):
+    """The folder and the report of one migration of all tables."""
+    target = tempfile.mkdtemp(prefix="rentwise-run-")
+    report = onboarding.migrate_configured(spark, data_dir("odd"), target, reversed(onboarding.ALL_TABLES))
+    return target, {r[0]: r[1:] for r in report.collect()}
+
+
+def test_configured_migration_keeps_every_constraint(spark, migrated):
+    target, report = migrated
     assert len(report) == 11 and all(rows == good + bad for rows, good, bad in report.values())
-    assert checks.migration_violations(spark, scratch_dir).count() == 0
-    aside = spark.read.parquet(f"{scratch_dir}/quarantine/rentals.parquet")
+    assert checks.migration_violations(spark, target).count() == 0
+    aside = spark.read.parquet(f"{target}/quarantine/rentals.parquet")
     assert aside.count() == report["rentals"][2] and aside.where(F.size("broken") == 0).count() == 0
 
 
 def test_configured_migration_refuses_bad_lists(spark, scratch_dir):
-    for tables in ([("cities", ["countries"])], [("cities", ["countries"]), ("countries", ["cities"])]):
+    for tables in ([("cities", ["countries"])], [("cities", [])], [("cities", ["countries"]), ("countries", ["cities"])]):
         with pytest.raises(DependencyError):
             onboarding.migrate_configured(spark, data_dir("sf0.001"), f"{scratch_dir}/none", tables)
 
 
+def test_foreign_keys_hold_whatever_the_list_says(spark, scratch_dir):
+    onboarding.migrate_configured(spark, data_dir("odd"), scratch_dir, [("cities", []), ("countries", [])])
+    countries = {r[0] for r in spark.read.parquet(f"{scratch_dir}/countries.parquet").select("country_id").collect()}
+    assert {r[0] for r in spark.read.parquet(f"{scratch_dir}/cities.parquet").select("country_id").collect()} <= countries
+    broken = onboarding.quarantined_rows(spark, scratch_dir, ["cities", "countries"]).collect()
+    assert any(("foreign_key", "country_id") in map(tuple, row["broken"]) for row in broken)
+
+
+def test_quarantine_lists_every_row_set_aside(spark, migrated):
+    target, report = migrated
+    rows = onboarding.quarantined_rows(spark, target, onboarding.TABLES)
+    counts = {r["table"]: r["count"] for r in rows.groupBy("table").count().collect()}
+    assert counts == {table: aside for table, (_, _, aside) in report.items() if aside}
+    assert rows.where("size(broken) = 0 or broken <> array_sort(array_distinct(broken))").count() == 0
+
+
+def test_first_load_publishes_the_records_of_what_was_written(spark, scratch_dir):
+    """The job equals its steps taken one by one: migrate, enrich the cities, build."""
+    root, base = data_dir("odd"), f"{scratch_dir}/load"
+    records = onboarding.initial_customer_load(spark, root, base=base)
+    written = Catalog(spark, f"{base}/tables")
+    cities = SnapshotStore(spark, f"{base}/cities").read()
+    expected = GoldenRun(RentalViews(written.replaced(cities=cities))).valid
+    columns = [c for c in records.columns if c != "sources"]
+    assert records.count() == expected.count() > 0
+    assert records.select(columns).exceptAll(expected.select(columns)).count() == 0
+    assert cities.where("is_set").count() > written.cities.where("is_set").count()
+
+
+def test_tiers_of_two_runs_and_records_between_them(spark, monkeypatch):
+    """Whoever has a tier in a run has a record in it, and the listed changes lead from one run to the other."""
+    root = data_dir("odd")
+    runs = successive._two_runs(spark, root, successive.DEFAULT_AS_OF, None)
+    monkeypatch.setattr(successive, "_two_runs", lambda *_: runs)
+    then, now = ({r["id"] for r in run.select("id").collect()} for run in runs)
+    tiers = {r["id"]: (r["previous_tier"], r["current_tier"]) for r in successive.tier_movements(spark, root).collect()}
+    assert {i for i, (old, _) in tiers.items() if old} == then and {i for i, (_, new) in tiers.items() if new} == now
+    changes = {r["id"]: r["change"] for r in successive.golden_record_changes(spark, root).collect()}
+    assert {i for i, c in changes.items() if c == "added"} == now - then and {i for i, c in changes.items() if c == "dropped"} == then - now
+    assert all(i in then & now for i, c in changes.items() if c == "changed")
+
+
 def test_a_run_does_not_differ_from_itself(spark):
     rows = spark.createDataFrame([(1,), (2,)], "id long")
     from rentwise.operators.golden import RECORD_FIELDS

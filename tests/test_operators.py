@@ -121,6 +121,21 @@ def test_recency_rank_matches_brute_force_under_skew(spark, split_rows):
     assert got == want
 
 
+def test_one_day_of_one_customer_is_numbered_by_many_tasks(spark):
+    """Half of the rentals share customer and time, some have no customer; no task holds more than its range."""
+    rng = np.random.default_rng(6)
+    data = [(i, T(2024, 1, 1 + (0 if i % 2 else int(rng.integers(0, 9)))), 1 if i % 2 else [None, 0, 2][int(rng.integers(0, 3))])
+            for i in range(800)]
+    df = spark.createDataFrame(data, "rental_id long, rental_date timestamp_ntz, customer_id long").repartition(3)
+    got = ranking.recency_rank(df, 60)
+    want = {}
+    for customer in {d[2] for d in data}:
+        own = sorted((d for d in data if d[2] == customer), key=lambda d: (d[1], d[0]), reverse=True)
+        want |= {d[0]: i + 1 for i, d in enumerate(own)}
+    assert {r["rental_id"]: r["recency"] for r in got.collect()} == want
+    assert ranking.recency_rank(df.limit(0)).count() == 0
+
+
 def test_email_rule(spark):
     # Addresses made up for the test.
     cases = [
@@ -197,6 +212,23 @@ def test_kmeans_fit_is_a_fixed_point(spark):
         assert len(members) > 0 and np.allclose(members.mean(0), cents[k])
 
 
+def test_bounds_skip_distances_and_change_no_cluster(spark):
+    rng = np.random.default_rng(7)
+    points = np.vstack([rng.normal(c, 1.0, size=(150, 2)) for c in ([0, 0], [6, 6], [0, 6])])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "id long, x double, y double")
+    anchor = [[0.0, 0.0], [6.0, 6.0], [0.0, 6.0]]
+    anchored = segment._anchored(df, anchor, ["x", "y"])
+    shares = []
+    for move in (0.05, 0.8, 9.0):
+        centres = [[anchor[0][0] + move, anchor[0][1]], anchor[1], anchor[2]]
+        means, searched = segment._lloyd_step(anchored, anchor, centres, ["x", "y"])
+        nearest = np.argmin(np.sqrt(((points[:, None] - np.array(centres)) ** 2).sum(-1)), axis=1)
+        assert set(means) == set(nearest.tolist())
+        assert all(np.allclose(mean, points[nearest == cluster].mean(0)) for cluster, mean in means.items())
+        shares.append(searched)
+    assert shares == sorted(shares) and shares[0] < 0.1 and shares[-1] > 0.9
+
+
 def test_pca_projection_is_centred_and_uncorrelated(spark):
     rng = np.random.default_rng(2)
     pts = rng.normal(size=(50, 3)) @ np.array([[3, 0, 0], [1, 1, 0], [0, 0, 0.2]])
