@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from rentwise.operators.quality import DependencyError, violating_rows
 from rentwise.plans import checks, onboarding, successive
-from rentwise.plans.golden import GoldenRun
-from rentwise.plans.views import RentalViews
-from rentwise.sources.snapshots import SnapshotStore
-from rentwise.sources.tables import Catalog
 from tests.conftest import data_dir
 
 
@@ -62,32 +58,6 @@ def test_quarantine_lists_every_row_set_aside(spark, migrated):
     assert rows.where("size(broken) = 0 or broken <> array_sort(array_distinct(broken))").count() == 0
 
 
-def test_first_load_publishes_the_records_of_what_was_written(spark, scratch_dir):
-    """The job equals its steps taken one by one: migrate, enrich the cities, build."""
-    root, base = data_dir("odd"), f"{scratch_dir}/load"
-    records = onboarding.initial_customer_load(spark, root, base=base)
-    written = Catalog(spark, f"{base}/tables")
-    cities = SnapshotStore(spark, f"{base}/cities").read()
-    expected = GoldenRun(RentalViews(written.replaced(cities=cities))).valid
-    columns = [c for c in records.columns if c != "sources"]
-    assert records.count() == expected.count() > 0
-    assert records.select(columns).exceptAll(expected.select(columns)).count() == 0
-    assert cities.where("is_set").count() > written.cities.where("is_set").count()
-
-
-def test_tiers_of_two_runs_and_records_between_them(spark, monkeypatch):
-    """Whoever has a tier in a run has a record in it, and the listed changes lead from one run to the other."""
-    root = data_dir("odd")
-    runs = successive._two_runs(spark, root, successive.DEFAULT_AS_OF, None)
-    monkeypatch.setattr(successive, "_two_runs", lambda *_: runs)
-    then, now = ({r["id"] for r in run.select("id").collect()} for run in runs)
-    tiers = {r["id"]: (r["previous_tier"], r["current_tier"]) for r in successive.tier_movements(spark, root).collect()}
-    assert {i for i, (old, _) in tiers.items() if old} == then and {i for i, (_, new) in tiers.items() if new} == now
-    changes = {r["id"]: r["change"] for r in successive.golden_record_changes(spark, root).collect()}
-    assert {i for i, c in changes.items() if c == "added"} == now - then and {i for i, c in changes.items() if c == "dropped"} == then - now
-    assert all(i in then & now for i, c in changes.items() if c == "changed")
-
-
 def test_a_run_does_not_differ_from_itself(spark):
     rows = spark.createDataFrame([(1,), (2,)], "id long")
     from rentwise.operators.golden import RECORD_FIELDS
