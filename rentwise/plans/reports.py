@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentwise.functions.time import AsOf
-from rentwise.operators import ranking, rentals
+from rentwise.operators import history, ranking, rentals
 from rentwise.plans.views import DEFAULT_AS_OF, RentalViews
 
 
@@ -68,6 +68,13 @@ def customer_metrics(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF
     return RentalViews.open(spark, root, as_of).share_facts().metrics
 
 
+def customer_metrics_history(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The segmentation metrics of each active renter as they stood on the first of every month."""
+    v = RentalViews.open(spark, root, as_of)
+    c = v.catalog
+    return history.monthly_metrics(history.metric_bookings(v.current, c.payments, c.inventory, c.films), c.renters, as_of)
+
+
 def category_frequency(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Rentals and latest rental date per active renter and film category."""
     v = RentalViews.open(spark, root, as_of)

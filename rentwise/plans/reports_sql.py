@@ -228,3 +228,31 @@ LEFT JOIN store_ranked s ON s.customer_id = t.customer_id AND s.rk = 1
 LEFT JOIN title_ranked ti ON ti.customer_id = t.customer_id AND ti.rk = 1
 LEFT JOIN actor_ranked ac ON ac.customer_id = t.customer_id AND ac.rk = 1
 LEFT JOIN year_ranked y ON y.customer_id = t.customer_id AND y.rk = 1"""
+
+# Every rental is looked at anew for every month that knows of it.
+CUSTOMER_METRICS_HISTORY_SQL = _with(BASE_CTES, f"""
+snapshots AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', (SELECT min(rental_date) FROM rentals)), {AS_OF}, INTERVAL 1 MONTH)) AS TIMESTAMP) AS seen
+),
+paid_by AS (
+  SELECT s.seen, p.rental_id, sum(p.amount) AS paid
+  FROM snapshots s JOIN (SELECT DISTINCT payment_id, rental_id, amount, payment_date FROM payments) p ON p.payment_date < s.seen
+  GROUP BY s.seen, p.rental_id
+),
+known AS (
+  SELECT s.seen, r.customer_id, coalesce(p.paid, f.rental_rate) AS amount, f.rental_duration AS allowance,
+         CAST(trunc((epoch_us(CASE WHEN r.return_date < s.seen THEN r.return_date ELSE s.seen END) - epoch_us(r.rental_date))
+              / 86400000000.0) AS BIGINT) AS days
+  FROM snapshots s JOIN cur r ON r.rental_date < s.seen
+  LEFT JOIN paid_by p ON p.seen = s.seen AND p.rental_id = r.rental_id
+  LEFT JOIN inventory i ON i.inventory_id = r.inventory_id
+  LEFT JOIN films f ON f.film_id = i.film_id
+  WHERE r.customer_id IN (SELECT customer_id FROM renters WHERE active = 1)
+)""") + f"""
+SELECT customer_id, CAST(seen AS DATE) AS month,
+       CAST((100 * count_if(coalesce(days > allowance, false))) // count(*) AS BIGINT) AS overdue_score,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS lifetime_value,
+       CAST(count(*) AS BIGINT) AS total_rental_count,
+       CAST({_rounded('sum(days) * 100', 'count(days)')} AS DECIMAL(10,2)) AS average_rental_duration,
+       CAST({_rounded('sum(amount * 100)', 'count(amount)')} AS DECIMAL(10,2)) AS average_rental_payment
+FROM known GROUP BY customer_id, seen"""

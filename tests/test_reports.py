@@ -29,6 +29,7 @@ CASES = [
     ("rental_id_list", reports_sql.RENTAL_ID_LIST_SQL),
     ("overdue_open_rentals", reports_sql.OVERDUE_OPEN_RENTALS_SQL),
     ("customer_metrics", reports_sql.CUSTOMER_METRICS_SQL),
+    ("customer_metrics_history", reports_sql.CUSTOMER_METRICS_HISTORY_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
