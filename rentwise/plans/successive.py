@@ -24,14 +24,22 @@ from rentwise.sources.tables import Catalog
 RUN_FIELDS = {"id", "last_consolidation_date", "sources"}
 
 
+def previous_run(as_of: AsOf) -> str:
+    """When the run before ``as_of`` is taken to have been: 30 days earlier."""
+    return str(datetime.fromisoformat(as_of_text(as_of)) - timedelta(days=30))
+
+
+def extract_at(catalog: Catalog, moment: AsOf) -> Catalog:
+    """The tables as an extract at ``moment`` had them: without later rental versions and payments."""
+    return catalog.replaced(rentals=catalog.rentals.where(F.col("last_update") <= as_of_literal(moment)),
+                            payments=catalog.payments.where(F.col("payment_date") <= as_of_literal(moment)))
+
+
 def _two_runs(spark: SparkSession, root: str, as_of: AsOf, previous: AsOf | None) -> tuple[DataFrame, DataFrame]:
-    """The golden records of the earlier run (by default 30 days before) and of the current one."""
-    previous = previous or str(datetime.fromisoformat(as_of_text(as_of)) - timedelta(days=30))
-    now = Catalog(spark, root)
-    then = now.replaced(rentals=now.rentals.where(F.col("last_update") <= as_of_literal(previous)),
-                        payments=now.payments.where(F.col("payment_date") <= as_of_literal(previous)))
+    """The golden records of the earlier run and of the current one."""
+    previous, now = previous or previous_run(as_of), Catalog(spark, root)
     return tuple(materialize(GoldenRun(RentalViews(catalog, at).share_facts()).valid, "records")
-                 for catalog, at in ((then, previous), (now, as_of)))
+                 for catalog, at in ((extract_at(now, previous), previous), (now, as_of)))
 
 
 def record_changes(before: DataFrame, after: DataFrame) -> DataFrame:

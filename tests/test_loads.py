@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rentwise.operators.quality import DependencyError, violating_rows
 from rentwise.plans import checks, onboarding, successive
+from rentwise.sources.tables import TABLES, Catalog
 from tests.conftest import data_dir
 
 
@@ -24,7 +25,7 @@ def test_listed_violations_cover_the_counted_rows(spark, table):
 def migrated(spark):
     """The folder and the report of one migration of all tables."""
     target = tempfile.mkdtemp(prefix="rentwise-run-")
-    report = onboarding.migrate_configured(spark, data_dir("odd"), target, reversed(onboarding.ALL_TABLES))
+    report = onboarding.migrate_configured(Catalog(spark, data_dir("odd")), target, reversed(onboarding.ALL_TABLES))
     return target, {r[0]: r[1:] for r in report.collect()}
 
 
@@ -39,11 +40,11 @@ def test_configured_migration_keeps_every_constraint(spark, migrated):
 def test_configured_migration_refuses_bad_lists(spark, scratch_dir):
     for tables in ([("cities", ["countries"])], [("cities", [])], [("cities", ["countries"]), ("countries", ["cities"])]):
         with pytest.raises(DependencyError):
-            onboarding.migrate_configured(spark, data_dir("sf0.001"), f"{scratch_dir}/none", tables)
+            onboarding.migrate_configured(Catalog(spark, data_dir("sf0.001")), f"{scratch_dir}/none", tables)
 
 
 def test_foreign_keys_hold_whatever_the_list_says(spark, scratch_dir):
-    onboarding.migrate_configured(spark, data_dir("odd"), scratch_dir, [("cities", []), ("countries", [])])
+    onboarding.migrate_configured(Catalog(spark, data_dir("odd")), scratch_dir, [("cities", []), ("countries", [])])
     countries = {r[0] for r in spark.read.parquet(f"{scratch_dir}/countries.parquet").select("country_id").collect()}
     assert {r[0] for r in spark.read.parquet(f"{scratch_dir}/cities.parquet").select("country_id").collect()} <= countries
     broken = onboarding.quarantined_rows(spark, scratch_dir, ["cities", "countries"]).collect()
@@ -52,12 +53,45 @@ def test_foreign_keys_hold_whatever_the_list_says(spark, scratch_dir):
 
 def test_quarantine_lists_every_row_set_aside(spark, migrated):
     target, report = migrated
-    rows = onboarding.quarantined_rows(spark, target, onboarding.TABLES)
+    rows = onboarding.quarantined_rows(spark, target, TABLES)
     counts = {r["table"]: r["count"] for r in rows.groupBy("table").count().collect()}
     assert counts == {table: aside for table, (_, _, aside) in report.items() if aside}
     assert rows.where("size(broken) = 0 or broken <> array_sort(array_distinct(broken))").count() == 0
 
 
+def test_an_updated_target_equals_a_first_migration(spark, migrated, scratch_dir):
+    """Also where a parent was missing before, and where one has gone since."""
+    whole = Catalog(spark, data_dir("odd"))
+    earlier = successive.extract_at(whole, "2025-01-01 00:00:00")
+    films = whole.films.where("film_id % 5 <> 1")
+    gone = whole.staff.limit(1).withColumn("staff_id", F.lit(-5).cast("long"))
+    onboarding.migrate_configured(earlier.replaced(films=films, staff=whole.staff.unionByName(gone)), scratch_dir)
+    before = {name: spark.read.parquet(f"{scratch_dir}/{name}.parquet") for name in TABLES}
+    changes = onboarding.update_migrated(whole, scratch_dir)
+    found = {}
+    for row in changes.collect():
+        found.setdefault((row["table"], row["change"]), set()).add((row["id"], row["id2"]))
+    for name, spec in TABLES.items():
+        expected, now = spark.read.parquet(f"{migrated[0]}/{name}.parquet"), onboarding.migrated_rows(spark, scratch_dir, name)
+        assert now.exceptAll(expected).isEmpty() and expected.exceptAll(now).isEmpty(), name
+        ids = [{(r[0], r[1] if spec.id2 else None) for r in df.select(*spec.columns[:2]).collect()} for df in (before[name], now)]
+        assert found.get((name, "inserted"), set()) == ids[1] - ids[0] and found.get((name, "deleted"), set()) == ids[0] - ids[1], name
+        assert found.get((name, "updated"), set()) <= ids[0] & ids[1], name
+    assert found[("inventory", "inserted")] and found[("rentals", "updated")]
+    aside = onboarding.quarantined_rows(spark, scratch_dir, TABLES)
+    assert aside.exceptAll(onboarding.quarantined_rows(spark, migrated[0], TABLES)).isEmpty()
+    assert onboarding.update_migrated(whole, scratch_dir).isEmpty()
+
+
+def test_changed_rows_compare_every_column(spark):
+    """Made-up copies: one stays, one moves to another shop, one goes, one is new; one is there twice and loses a row."""
+    schema = TABLES["inventory"].schema
+    before = spark.createDataFrame([(1, 1, None, None), (2, 1, 1, None), (3, 1, 1, None), (5, 1, 1, None), (5, 1, 1, None)], schema)
+    after = spark.createDataFrame([(1, 1, None, None), (2, 1, 2, None), (4, 1, 1, None), (5, 1, 1, None)], schema)
+    got = {r["id"]: r["change"] for r in onboarding.changed_rows("inventory", before, after).collect()}
+    assert got == {2: "updated", 3: "deleted", 4: "inserted", 5: "updated"}
+
+
 def test_a_run_does_not_differ_from_itself(spark):
     rows = spark.createDataFrame([(1,), (2,)], "id long")
     from rentwise.operators.golden import RECORD_FIELDS
