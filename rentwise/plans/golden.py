@@ -19,7 +19,7 @@ from rentwise.operators import golden
 from rentwise.operators.mutate import upsert_by_key
 from rentwise.plans.views import DEFAULT_AS_OF, VIEW_NAMES, RentalViews
 from rentwise.sources.snapshots import SnapshotStore
-from rentwise.sources.storage import materialize
+from rentwise.sources.storage import intermediate_data, materialize
 
 COLLECTION_KEY = "id"
 CATEGORY_TYPE = "struct<name:string,category_description:string>"
@@ -95,6 +95,7 @@ def upsert_records(run: GoldenRun, collection: SnapshotStore, quarantine: Snapsh
     return target.read(version=version)
 
 
+@intermediate_data()
 def upsert_golden_records(spark: SparkSession, root: str, collection: SnapshotStore,
                           quarantine: SnapshotStore, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Daily job: build today's records from the source tables and merge them in; returns the published collection."""

@@ -27,6 +27,8 @@ from rentwise.functions.time import AsOf, as_of_text
 from rentwise.plans import golden, refresh, segmentation
 from rentwise.plans.views import DEFAULT_AS_OF
 from rentwise.sources.snapshots import SnapshotStore
+from rentwise.sources.storage import intermediate_data
+
 
 def _done_steps(progress: SnapshotStore, run_id: str) -> set[str]:
     table = progress.read("run string, step string")
@@ -52,6 +54,7 @@ def _stamps_before(spark: SparkSession, base: str, run_id: str) -> dict[str, dat
     return {view: stamp for _, view, stamp in rows}
 
 
+@intermediate_data()
 def nightly_refresh(spark: SparkSession, root: str, base: str, collection: SnapshotStore,
                     as_of: AsOf = DEFAULT_AS_OF, threshold: float = 0.5, k: int = 4) -> DataFrame:
     """Run the four steps in order; returns the collection after the run."""

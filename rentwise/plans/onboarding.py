@@ -21,7 +21,7 @@ from rentwise.plans.enrichment import enrich_cities
 from rentwise.plans.golden import GoldenRun
 from rentwise.plans.views import DEFAULT_AS_OF, RentalViews
 from rentwise.sources.snapshots import SnapshotStore
-from rentwise.sources.storage import materialize, run_folder
+from rentwise.sources.storage import intermediate_data, materialize, run_folder
 from rentwise.sources.tables import FOREIGN_KEYS, TABLES, Catalog, ForeignKey
 
 #: Every table with the parents that its foreign keys name.
@@ -58,6 +58,7 @@ def _checked(name: str, source: Catalog, parents: dict[str, DataFrame]) -> DataF
     return materialize(_first_of_each_key(rows) if name == "rentals" else rows, f"checked-{name}")
 
 
+@intermediate_data()
 def migrate_configured(source: Catalog, target: str, tables: Iterable[tuple[str, Iterable[str]]] = ALL_TABLES) -> DataFrame:
     """Copy the listed ``(table, depends_on)`` into ``target``, parents first; returns the rows written and set aside.
 
@@ -105,6 +106,7 @@ def changed_rows(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
         F.lit(name).alias("table"), F.col(spec.id_column).cast("long").alias("id"), id2.cast("long").alias("id2"), change.alias("change"))
 
 
+@intermediate_data()
 def update_migrated(source: Catalog, target: str, tables: Iterable[tuple[str, Iterable[str]]] = ALL_TABLES) -> DataFrame:
     """Bring a target that ``migrate_configured`` filled up to date with a newer extract; returns the changed rows.
 
@@ -119,7 +121,7 @@ def update_migrated(source: Catalog, target: str, tables: Iterable[tuple[str, It
         rows = _checked(name, source, {p: current[p] for p in parents})
         good = F.size("_broken") == 0
         accepted = rows.where(good).drop("_broken")
-        changed = materialize(changed_rows(name, migrated_rows(spark, target, name), accepted), f"changed-{name}")
+        changed = materialize(changed_rows(name, migrated_rows(spark, target, name), accepted), f"changed-{name}", lasting=True)
         if not changed.isEmpty():
             _updates(spark, target, name).write(accepted)
         _updates(spark, target, f"quarantine/{name}").write(rows.where(~good).withColumnRenamed("_broken", "broken"))
@@ -152,6 +154,7 @@ def migration_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantined_rows(spark, target, TABLES)
 
 
+@intermediate_data()
 def initial_customer_load(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF, base: str | None = None) -> DataFrame:
     """Migrate the extracts, resolve city coordinates and publish the golden records of what was written.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rentwise.functions.time import AsOf
 from rentwise.plans.views import DEFAULT_AS_OF, VIEW_NAMES, RentalViews
 from rentwise.sources.snapshots import SnapshotStore
-from rentwise.sources.storage import run_folder
+from rentwise.sources.storage import intermediate_data, run_folder
 
 REPORT_SCHEMA = ("view string, row_count long, previous_refresh timestamp_ntz, last_refresh timestamp_ntz, "
                  "status string")
@@ -30,6 +30,7 @@ class StaleViewError(RuntimeError):
     """A view's refresh stamp did not move."""
 
 
+@intermediate_data()
 def refresh_views(spark: SparkSession, root: str, base: str, as_of: AsOf = DEFAULT_AS_OF,
                   previous: dict[str, datetime | None] | None = None) -> DataFrame:
     """Write new snapshots of the three views under ``base/<view>``; return the report."""

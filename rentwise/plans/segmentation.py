@@ -19,6 +19,7 @@ from rentwise.operators.mutate import nested_upsert
 from rentwise.plans.golden import GoldenRun
 from rentwise.plans.views import DEFAULT_AS_OF
 from rentwise.sources.snapshots import SnapshotStore
+from rentwise.sources.storage import intermediate_data
 
 SEGMENT_FIELDS = ["id", *segment.BASE_METRICS]
 
@@ -38,6 +39,7 @@ def score_records(features: DataFrame, models: SnapshotStore, threshold: float =
     return result
 
 
+@intermediate_data()
 def segment_customers(spark: SparkSession, collection: SnapshotStore, models: SnapshotStore,
                       threshold: float = 0.5, k: int = 4, seed: int = 42,
                       descriptions: dict[str, str] | None = None) -> DataFrame:

@@ -15,6 +15,11 @@ Each micro-batch emits only the keys it changed (update mode).  The sink
 writes them to ``table/batch=<id>``, overwriting that folder on a replay, so a
 batch re-run after a failure is idempotent; the current table is the row of
 the latest batch per key.
+
+A stream that runs for months leaves many batches.  ``fold_changes`` sums them
+up as one row per key, in a snapshot beside the log, from which readers then
+start.  It may run while the stream does: the newest batch, the only one that
+can still be written again, is never folded.
 """
 
 from __future__ import annotations
@@ -23,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentwise.sources.storage import run_folder
+from rentwise.sources.snapshots import SnapshotStore
+from rentwise.sources.storage import file_system, run_folder
 from rentwise.sources.tables import TABLES
 
 RENTAL_VALUE_COLUMNS = ["rental_date", "inventory_id", "customer_id", "return_date", "staff_id"]
@@ -36,10 +42,50 @@ def _changelog_sink(table: str):
     return write
 
 
+def _batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folders of the completely written batches by number, oldest first."""
+    path, fs = file_system(spark, table)
+    folders = [status.getPath() for status in fs.listStatus(path) if status.getPath().getName().startswith("batch=")]
+    complete = [x for x in folders if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(x, "_SUCCESS"))]
+    return dict(sorted((int(x.getName().removeprefix("batch=")), x.toString()) for x in complete))
+
+
+def _folded(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    """The latest summary of the log, and the last batch that it holds (-1 without one)."""
+    summary = SnapshotStore(spark, f"{table}-folded").read()
+    last = None if summary is None else summary.agg(F.max("batch_id")).first()[0]
+    return summary, -1 if last is None else last
+
+
+def _newest_rows(summary: DataFrame | None, log: DataFrame | None, key: str) -> DataFrame:
+    """For each key the row of its latest batch, from a summary and the batches after it."""
+    rows = log if summary is None else summary if log is None else summary.unionByName(log)
+    values = [c for c in rows.columns if c not in (key, "batch_id")]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("row"), F.max("batch_id").alias("batch_id"))
+    return newest.select(key, "row.*", "batch_id")
+
+
+def fold_changes(spark: SparkSession, table: str, key: str) -> list[str]:
+    """Sum up a stream's change log; returns the batch folders that are no longer read.
+
+    Those folders are left for the storage's own clean-up, once no reader that
+    started earlier needs them.  One call at a time per table.
+    """
+    summary, last = _folded(spark, table)
+    settled = list(_batches(spark, table).items())[:-1]
+    new = [folder for batch, folder in settled if batch > last]
+    if new:
+        store = SnapshotStore(spark, f"{table}-folded")
+        store.write(_newest_rows(summary, spark.read.parquet(*new), key))
+        _, last = _folded(spark, table)
+    return [folder for batch, folder in settled if batch <= last]
+
+
 def latest_per_key(spark: SparkSession, table: str, key: str, columns: list[str]) -> DataFrame:
     """The current table: for each key, the row written by the latest batch."""
-    log = spark.read.parquet(table)
-    return log.groupBy(key).agg(*[F.max_by(c, "batch_id").alias(c) for c in columns]).select(key, *columns)
+    summary, last = _folded(spark, table)
+    new = [folder for batch, folder in _batches(spark, table).items() if batch > last]
+    return _newest_rows(summary, spark.read.parquet(*new) if new else None, key).select(key, *columns)
 
 
 def _reader(spark: SparkSession, name: str, files: str, files_per_batch: int | None):

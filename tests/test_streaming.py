@@ -43,6 +43,35 @@ def test_rental_stream_is_order_and_restart_independent(spark, scratch_dir):
     assert _sorted(got) == _sorted(current_rentals(rentals))
 
 
+def test_folded_change_log_gives_the_same_table(spark, scratch_dir):
+    table = f"{scratch_dir}/table"
+    write, state = changes._changelog_sink(table), {}
+    # Batches with new keys, changed keys, a null value and no rows at all.
+    batches = [[(1, "a"), (2, "b")], [(2, "c"), (None, "n")], [], [(3, None), (1, "d")], [(2, "e")], []]
+
+    def land(numbers):
+        for number in numbers:
+            write(spark.createDataFrame(batches[number], "key long, value string"), number)
+            state.update(batches[number])
+
+    def current():
+        return changes.latest_per_key(spark, table, "key", ["value"])
+
+    land([0])
+    assert changes.fold_changes(spark, table, "key") == []  # the newest batch may be written again
+    land([1, 2, 3])
+    unused = changes.fold_changes(spark, table, "key")
+    assert {os.path.basename(x) for x in unused} == {"batch=0", "batch=1"}
+    assert dict(map(tuple, current().collect())) == state
+    assert not any("/batch=0/" in x or "/batch=1/" in x for x in current().inputFiles())
+    write(spark.createDataFrame(batches[3], "key long, value string"), 3)  # a replay
+    land([4, 5])
+    unused = changes.fold_changes(spark, table, "key")
+    assert {os.path.basename(x) for x in unused} == {f"batch={i}" for i in range(5)}
+    assert changes.fold_changes(spark, table, "key") == unused
+    assert dict(map(tuple, current().collect())) == state and current().count() == len(state)
+
+
 def test_payment_totals_count_repeats_once(spark, scratch_dir):
     payments = read_table(spark, data_dir("sf0.001"), "payments")
     landed = _land(payments.unionByName(payments), f"{scratch_dir}/landed", 4, seed=9)
