@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage reads all that the one before it kept and writes Parquet, so a run
-can be inspected, or taken up again, between any two stages.
+can be inspected, or taken up again, between any two stages.  What a stage
+writes for itself is deleted when it ends.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from rentwise.llm.line_spread import drop_widespread_lines
 from rentwise.llm.near_duplicates import keep_one_per_group
 from rentwise.llm.packing import pack_documents
 from rentwise.llm.quality_rules import keep_good_documents
-from rentwise.sources.storage import materialize
+from rentwise.sources.storage import intermediate_data, materialize
 
 # Below this mean share of its words' evidence, a text is in no single language.
 LEAST_LANGUAGE_SCORE = 0.4
@@ -67,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pieces of packed sequences made from the documents of a folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with intermediate_data():
+            docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"), lasting=True)
     return docs
