@@ -95,6 +95,13 @@ def _reader(spark: SparkSession, name: str, files: str, files_per_batch: int | N
     return reader
 
 
+def _stored_table(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream ``root/<name>.parquet`` from, which is one file or a folder of them."""
+    table = f"{root.rstrip('/')}/{name}.parquet"
+    path, fs = file_system(spark, table)
+    return (table, "*") if fs.getFileStatus(path).isDirectory() else (root, f"{name}.parquet")
+
+
 def start_rental_changes(spark: SparkSession, source: str, table: str, checkpoint: str,
                          files: str = "*.parquet", files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
@@ -144,6 +151,7 @@ def rental_change_stream(spark: SparkSession, root: str) -> DataFrame:
 def payment_stream_totals(spark: SparkSession, root: str) -> DataFrame:
     """Run the payment stream over ``root/payments.parquet`` to completion; totals per customer."""
     base = run_folder(spark, "payment-stream")
-    query = start_payment_totals(spark, root, f"{base}/table", f"{base}/checkpoint", files="payments.parquet")
+    source, files = _stored_table(spark, root, "payments")
+    query = start_payment_totals(spark, source, f"{base}/table", f"{base}/checkpoint", files)
     query.awaitTermination()
     return payment_total_table(spark, f"{base}/table")

@@ -89,3 +89,11 @@ def test_payment_totals_count_repeats_once(spark, scratch_dir):
             .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast("decimal(18,2)").alias("total_amount"),
                  F.max("payment_date").alias("last_payment_date")))
     assert _sorted(got) == _sorted(want)
+
+
+def test_streams_read_tables_stored_as_one_file_or_as_a_folder(spark, scratch_dir):
+    for name, run in [("payments", changes.payment_stream_totals)]:
+        table = read_table(spark, data_dir("sf0.001"), name)
+        table.repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+        from_folder = _sorted(run(spark, scratch_dir))
+        assert from_folder and from_folder == _sorted(run(spark, data_dir("sf0.001")))
