@@ -143,7 +143,8 @@ def payment_total_table(spark: SparkSession, table: str) -> DataFrame:
 def rental_change_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the rental change stream over ``root/rentals.parquet`` to completion; the current table."""
     base = run_folder(spark, "rental-stream")
-    query = start_rental_changes(spark, root, f"{base}/table", f"{base}/checkpoint", files="rentals.parquet")
+    source, files = _stored_table(spark, root, "rentals")
+    query = start_rental_changes(spark, source, f"{base}/table", f"{base}/checkpoint", files)
     query.awaitTermination()
     return current_rental_table(spark, f"{base}/table")
 

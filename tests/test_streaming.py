@@ -92,7 +92,7 @@ def test_payment_totals_count_repeats_once(spark, scratch_dir):
 
 
 def test_streams_read_tables_stored_as_one_file_or_as_a_folder(spark, scratch_dir):
-    for name, run in [("payments", changes.payment_stream_totals)]:
+    for name, run in (("rentals", changes.rental_change_stream), ("payments", changes.payment_stream_totals)):
         table = read_table(spark, data_dir("sf0.001"), name)
         table.repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
         from_folder = _sorted(run(spark, scratch_dir))
