@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 import numpy as np
@@ -188,6 +189,32 @@ def test_silhouette_blocks_match_brute_force(spark):
     assert sampled["sampled"] == 70 and sampled["silhouette"] == pytest.approx(got, rel=1e-12)
 
 
+def test_distances_by_matrix_products_keep_their_digits():
+    """Far from the origin, with copies and very close pairs, and several times as fast as subtracting each pair."""
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(3, 60)) * 1e9
+    points = np.repeat(centres, 300, axis=0) + rng.normal(size=(900, 60)) * np.repeat([1e-3, 1.0, 1e6], 300)[:, None]
+    points[1] = points[0]
+    cluster = np.repeat([0, 1, 2], 300)
+    member = (cluster[:, None] == np.arange(3)).astype(float)
+
+    def subtracted(own):
+        return np.sqrt(((own[:, None] - points[None]) ** 2).sum(-1)) @ member
+
+    started = time.perf_counter()
+    want = subtracted(points)
+    by_pairs = time.perf_counter() - started
+    for label in range(3):
+        got = segment._DistancesFrom(points[cluster == label]).sums(points, member)
+        np.testing.assert_allclose(got, want[cluster == label], rtol=1e-9)
+    alike = segment._DistancesFrom(np.ones((5, 60))).sums(np.ones((7, 60)), np.ones((7, 1)))
+    assert not alike.any()
+    spread = segment._DistancesFrom(rng.normal(size=(900, 60)))
+    started = time.perf_counter()
+    spread.sums(points, member)
+    assert time.perf_counter() - started < by_pairs / 3
+
+
 def test_tiers_follow_product_of_means(spark):
     products = {0: 1.0, 1: 1000.0, 2: 10.0, 3: 100.0}
     recs = spark.createDataFrame([(c, p, 1.0, 1.0, 1.0, 1.0) for c, p in products.items()],
