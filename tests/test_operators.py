@@ -399,3 +399,18 @@ def test_staged_changes_conform_layout(spark):
     staged = enrich.staged_changes(raw, "coordinate_changes")
     assert staged.columns == ["city_id", "longitude", "latitude"]
     assert spark.sql("SELECT city_id FROM coordinate_changes").first()[0] == 2
+
+
+def test_favourites_of_busy_customers_are_counted_alike(spark):
+    # Made-up rentals: customer 1 is busy; film 3 has no cast, one rental has no known film.
+    facts = spark.createDataFrame(
+        [(1, i % 4 or None, f"store {i % 3}", f"category {i % 2}", f"title {i % 4}", 2000 + i % 3, T(2026, 1, 1 + i % 20)) for i in range(40)]
+        + [(2, 2, "store 0", None, "title 2", 2001, T(2026, 2, 1)), (2, 3, "store 1", "category 1", "title 3", None, T(2026, 2, 2))],
+        "customer_id long, film_id long, store string, category string, title string, release_year int, rental_date timestamp_ntz")
+    cast = spark.createDataFrame([(1, "Ann", "A"), (2, "Ann", "A"), (2, "Bo", "B")], "film_id long, first_name string, last_name string")
+    together = ranking.favourite_labels(facts, cast)
+    assert rows(ranking.favourite_labels(facts, cast, busy_rows=10), "customer_id") == rows(together, "customer_id")
+    singly = ranking.favourite_store(facts)
+    for one in (ranking.favourite_categories(facts), ranking.favourite_title(facts), ranking.favourite_actor(facts, cast), ranking.favourite_year(facts)):
+        singly = singly.drop("rental_count").join(one.drop("rental_count"), "customer_id")
+    assert rows(singly.select(*together.columns), "customer_id") == rows(together, "customer_id")
