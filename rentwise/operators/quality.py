@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.email import email_is_valid
+from rentwise.operators.dimensions import in_bounded_parts
 from rentwise.sources.tables import FILM_RATINGS, FOREIGN_KEYS, TABLES, ForeignKey
 
 
@@ -93,7 +94,7 @@ def duplicate_keys(name: str, df: DataFrame) -> DataFrame:
     """Primary-key values held by two or more rows (exact repeats counted)."""
     spec = TABLES[name]
     key = list(spec.key)
-    return (df.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"))
+    return (in_bounded_parts(df.select(*key), *key).groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
             .select(F.lit(name).alias("table"), F.lit("primary").alias("constraint"),
                     F.col(key[0]).cast("long").alias("id"), _id2(name), "occurrences"))
@@ -101,7 +102,7 @@ def duplicate_keys(name: str, df: DataFrame) -> DataFrame:
 
 def duplicate_rentals(rentals: DataFrame) -> DataFrame:
     """Rental natural key (rental_date, inventory_id, customer_id) held by several rows."""
-    return (rentals.groupBy("rental_date", "inventory_id", "customer_id")
+    return (in_bounded_parts(rentals.select("rental_id", *NATURAL_RENTAL_KEY), *NATURAL_RENTAL_KEY).groupBy(*NATURAL_RENTAL_KEY)
             .agg(F.count(F.lit(1)).alias("occurrences"), F.min("rental_id").alias("id"))
             .where(F.col("occurrences") > 1)
             .select(F.lit("rentals").alias("table"), F.lit("natural").alias("constraint"),

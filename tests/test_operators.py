@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.email import email_is_valid
 from rentwise.functions.numbers import rounded_mean
-from rentwise.operators import enrich, mutate, payloads, quality, ranking, rentals, segment
+from rentwise.operators import dimensions, enrich, mutate, payloads, quality, ranking, rentals, segment
 
 T = dt.datetime
 RENTAL_SCHEMA = ("rental_id long, rental_date timestamp_ntz, inventory_id long, customer_id long, "
@@ -414,3 +414,13 @@ def test_favourites_of_busy_customers_are_counted_alike(spark):
     for one in (ranking.favourite_categories(facts), ranking.favourite_title(facts), ranking.favourite_actor(facts, cast), ranking.favourite_year(facts)):
         singly = singly.drop("rental_count").join(one.drop("rental_count"), "customer_id")
     assert rows(singly.select(*together.columns), "customer_id") == rows(together, "customer_id")
+
+
+def test_unique_keys_are_grouped_in_parts_of_bounded_size(spark, scratch_dir):
+    spark.range(50_000).selectExpr("id % 49999 AS film_id").write.parquet(f"{scratch_dir}/films")
+    films = spark.read.parquet(f"{scratch_dir}/films")
+    size = dimensions.input_bytes(films)
+    assert dimensions.in_bounded_parts(films, "film_id").rdd.getNumPartitions() == 1
+    parts = dimensions.in_bounded_parts(films, "film_id", part_bytes=size // 10)
+    assert parts.rdd.getNumPartitions() >= 10 and parts.count() == 50_000
+    assert rows(quality.duplicate_keys("films", films)) == [("films", "primary", 0, None, 2)]
