@@ -191,6 +191,7 @@ def test_silhouette_blocks_match_brute_force(spark):
 
 def test_distances_by_matrix_products_keep_their_digits():
     """Far from the origin, with copies and very close pairs, and several times as fast as subtracting each pair."""
+    distances_from = segment._distances_from()
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(3, 60)) * 1e9
     points = np.repeat(centres, 300, axis=0) + rng.normal(size=(900, 60)) * np.repeat([1e-3, 1.0, 1e6], 300)[:, None]
@@ -205,11 +206,11 @@ def test_distances_by_matrix_products_keep_their_digits():
     want = subtracted(points)
     by_pairs = time.perf_counter() - started
     for label in range(3):
-        got = segment._DistancesFrom(points[cluster == label]).sums(points, member)
+        got = distances_from(points[cluster == label]).sums(points, member)
         np.testing.assert_allclose(got, want[cluster == label], rtol=1e-9)
-    alike = segment._DistancesFrom(np.ones((5, 60))).sums(np.ones((7, 60)), np.ones((7, 1)))
+    alike = distances_from(np.ones((5, 60))).sums(np.ones((7, 60)), np.ones((7, 1)))
     assert not alike.any()
-    spread = segment._DistancesFrom(rng.normal(size=(900, 60)))
+    spread = distances_from(rng.normal(size=(900, 60)))
     started = time.perf_counter()
     spread.sums(points, member)
     assert time.perf_counter() - started < by_pairs / 3
