@@ -411,12 +411,35 @@ def test_favourites_of_busy_customers_are_counted_alike(spark):
     cast = spark.createDataFrame([(1, "Ann", "A"), (2, "Ann", "A"), (2, "Bo", "B")], "film_id long, first_name string, last_name string")
     together = ranking.favourite_labels(facts, cast)
     assert rows(ranking.favourite_labels(facts, cast, busy_rows=10), "customer_id") == rows(together, "customer_id")
+    copies = facts.where("film_id is not null").select(*ranking.COPY_VALUES).union(facts.select(*ranking.COPY_VALUES))
+    looked_up = ranking.favourite_labels(facts, cast, copies=copies)
+    assert rows(looked_up, "customer_id") == rows(together, "customer_id")
     singly = ranking.favourite_store(facts)
     for one in (ranking.favourite_categories(facts), ranking.favourite_title(facts), ranking.favourite_actor(facts, cast), ranking.favourite_year(facts)):
         singly = singly.drop("rental_count").join(one.drop("rental_count"), "customer_id")
     assert rows(singly.select(*together.columns), "customer_id") == rows(together, "customer_id")
 
 
+def test_shared_facts_of_a_customer_lie_together(spark, scratch_dir):
+    # Made-up rentals of 40 customers; every customer's are spread over all input partitions.
+    current = spark.range(0, 4000, 1, 8).selectExpr(
+        "id AS rental_id", "timestamp_ntz'2026-01-01 00:00:00' AS rental_date", "1L AS inventory_id", "id % 40 AS customer_id",
+        "cast(null AS timestamp_ntz) AS return_date")
+    payments = spark.createDataFrame([(1, 1, Decimal("2.50"))], "payment_id long, rental_id long, amount decimal(5,2)")
+    tables = {
+        "inventory": spark.createDataFrame([(1, 1, 1)], "inventory_id long, film_id long, store_id long"),
+        "films": spark.sql("SELECT 1L film_id, 'A' title, 2000 release_year, 90 length, 'Drama' category, 3 rental_duration, 0.99BD rental_rate"),
+        "stores": spark.sql("SELECT 1L store_id"), "labels": spark.sql("SELECT 1L store_id, 'Main St' label")}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch_dir}/{name}")
+    stored = {name: spark.read.parquet(f"{scratch_dir}/{name}") for name in tables}
+    facts = rentals.rental_facts(current, payments, stored["inventory"], stored["films"], None, stored["labels"], stored["stores"],
+                                 "2026-02-01 00:00:00", by_customer=True)
+    tasks = facts.withColumn("part", F.spark_partition_id()).groupBy("customer_id").agg(
+        F.count_distinct("part").alias("tasks"), F.count("*").alias("n"))
+    assert {(r["tasks"], r["n"]) for r in tasks.collect()} == {(1, 100)}
+
+
 def test_unique_keys_are_grouped_in_parts_of_bounded_size(spark, scratch_dir):
     spark.range(50_000).selectExpr("id % 49999 AS film_id").write.parquet(f"{scratch_dir}/films")
     films = spark.read.parquet(f"{scratch_dir}/films")
