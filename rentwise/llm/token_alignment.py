@@ -64,7 +64,8 @@ def product(left: Rows, right: Rows, width: int) -> Rows:
     if np.any(cells[1:] < cells[:-1]):
         cells.sort()
     cells = cells[np.append(True, cells[1:] != cells[:-1])] if len(cells) else cells
-    return Rows(np.searchsorted(cells, np.arange(len(left.starts)) * width), cells % width)
+    rows = cells // max(width, 1)
+    return Rows(np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(left.starts) - 1))]), cells - rows * width)
 
 
 class Alignment(NamedTuple):
@@ -114,9 +115,10 @@ class Tokenizers:
         """The ids of each text on either side; None where there is no text or the tokens spell something else."""
         pairs = []
         for text, b in zip(texts, self.pieces.encode(texts)):
-            a, b, spelled = self.bytes_a.encode_to_numpy(" " + text, disallowed_special=()), b[1:-1], (" " + text).encode()
-            # Byte-level tokens are cut out of the text one after the other: if they are as long, they are the text.
-            same = text and self.sizes_a[a].sum() == len(spelled) and b"".join(map(self.pieces.spelled.__getitem__, b.tolist())) == spelled
+            a, b, size = self.bytes_a.encode_to_numpy(" " + text, disallowed_special=()), b[1:-1], len(text.encode()) + 1
+            # Tokens are cut out of the text one after the other: if they are as long, they are the text.
+            # Pieces differ from it only where it holds the mark that they use for a blank, which is longer than a blank.
+            same = text and self.sizes_a[a].sum() == size and self.sizes_b[b].sum() == size
             pairs.append((a.astype(np.int64), b.astype(np.int64)) if same else None)
         return pairs
 
