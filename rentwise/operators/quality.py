@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.email import email_is_valid
 from rentwise.operators.dimensions import in_bounded_parts
+from rentwise.sources.storage import materialize
 from rentwise.sources.tables import FILM_RATINGS, FOREIGN_KEYS, TABLES, ForeignKey
 
 
@@ -230,23 +231,47 @@ NATURAL_RENTAL_KEY = ("rental_date", "inventory_id", "customer_id")
 _BROKEN = "array<struct<constraint:string,column:string>>"
 
 
-def _with_orphan_rules(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> tuple[DataFrame, list[Column]]:
-    """``rows`` joined to the parents that they refer to, and a rule per foreign key."""
-    rules = []
-    for i, fk in enumerate(fk for fk in FOREIGN_KEYS if fk.child == name and fk.parent in parents):
-        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct().withColumn(f"_parent{i}", F.lit(True))
-        rows = rows.join(keys, fk.column, "left")
-        rules.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_parent{i}").isNull(),
+def _missing_references(fks: list[ForeignKey], rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """``_fk, _missing``: each value that a foreign key (by its place in ``fks``) holds and its parent table lacks.
+
+    Stored, because joins then know how few there are and need not shuffle the rows that hold them.
+    """
+    def values(i: int, column: str) -> Column:
+        return F.struct(F.lit(i).alias("_fk"), F.col(column).cast("long").alias("_missing"))
+
+    held = rows.select(F.inline(F.array(*(values(i, fk.column) for i, fk in enumerate(fks))))).where("_missing is not null").distinct()
+    there = _union([parents[fk.parent].select(values(i, fk.parent_column).alias("v")).select("v.*") for i, fk in enumerate(fks)])
+    return materialize(held.join(there, ["_fk", "_missing"], "left_anti"), "missing-references")
+
+
+def _with_orphan_rules(name: str, rows: DataFrame, parents: dict[str, DataFrame], stored: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``rows`` joined to the missing parents that they refer to, and a rule per foreign key."""
+    fks = [fk for fk in FOREIGN_KEYS if fk.child == name and fk.parent in parents]
+    missing, rules = _missing_references(fks, stored, parents) if fks else None, []
+    for i, fk in enumerate(fks):
+        absent = missing.where(F.col("_fk") == i).select(F.col("_missing").alias(f"_missing{i}"))
+        rows = rows.join(absent, F.col(fk.column).cast("long") == F.col(f"_missing{i}"), "left")
+        rules.append(F.when(F.col(f"_missing{i}").isNotNull(),
                             F.struct(F.lit("foreign_key").alias("constraint"), F.lit(fk.column).alias("column"))))
     return rows, rules
 
 
-def broken_rules(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` with ``_broken``: every length, required column, domain and foreign key into ``parents`` that a row breaks."""
-    joined, orphan_rules = _with_orphan_rules(name, rows, parents)
+def broken_rules(name: str, rows: DataFrame, parents: dict[str, DataFrame], stored: DataFrame | None = None) -> DataFrame:
+    """``rows`` with ``_broken``: every length, required column, domain and foreign key into ``parents`` that a row breaks.
+
+    ``stored`` is the table that ``rows`` were derived from, if that is cheaper to read again.
+    """
+    joined, orphan_rules = _with_orphan_rules(name, rows, parents, rows if stored is None else stored)
     return joined.select(*rows.columns, F.array_compact(F.array(*_row_rules(name), *orphan_rules)).cast(_BROKEN).alias("_broken"))
 
 
+def repeated_natural_keys(rentals: DataFrame) -> DataFrame:
+    """Natural keys that several rows of a stored table hold, with the least ``rental_id`` of each; stored, as they are few."""
+    keys = in_bounded_parts(rentals.select("rental_id", *NATURAL_RENTAL_KEY), *NATURAL_RENTAL_KEY).groupBy(*NATURAL_RENTAL_KEY).agg(
+        F.count(F.lit(1)).alias("_held"), F.min("rental_id").alias("_first"))
+    return materialize(keys.where("_held > 1").drop("_held"), "repeated-keys")
+
+
 def row_violations(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per distinct stored row of a table and constraint it breaks, keys included."""
     rows = tables[name].groupBy(*tables[name].columns).agg(F.count(F.lit(1)).alias("_copies"))

@@ -36,7 +36,7 @@ def _entering(name: str, table: DataFrame) -> DataFrame:
 def _first_of_each_key(rentals: DataFrame) -> DataFrame:
     """Rentals that keep all other rules but share the natural key with one of a smaller id break ``natural``."""
     key = list(quality.NATURAL_RENTAL_KEY)
-    first = rentals.where(F.size("_broken") == 0).groupBy(*key).agg(F.min("rental_id").alias("_first"))
+    first = quality.repeated_natural_keys(rentals.where(F.size("_broken") == 0))
     later = (F.size("_broken") == 0) & (F.col("rental_id") > F.col("_first"))
     natural = F.array(F.struct(F.lit("natural").alias("constraint"), F.lit(None).cast("string").alias("column")))
     return rentals.join(first, key, "left").withColumn("_broken", F.when(later, natural).otherwise(F.col("_broken"))).select(rentals.columns)
@@ -54,8 +54,9 @@ def _with_parents(tables: Iterable[tuple[str, Iterable[str]]]) -> dict[str, list
 
 def _checked(name: str, source: Catalog, parents: dict[str, DataFrame]) -> DataFrame:
     """A table's entering rows with ``_broken``, the constraints that each one breaks; computed once."""
-    rows = quality.broken_rules(name, _entering(name, source.table(name)), parents)
-    return materialize(_first_of_each_key(rows) if name == "rentals" else rows, f"checked-{name}")
+    table = source.table(name)
+    rows = materialize(quality.broken_rules(name, _entering(name, table), parents, table), f"checked-{name}", "zstd")
+    return _first_of_each_key(rows) if name == "rentals" else rows
 
 
 @intermediate_data()
@@ -92,12 +93,16 @@ def migrated_rows(spark: SparkSession, target: str, part: str) -> DataFrame:
 def changed_rows(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """``table``, ``id``, ``id2`` and ``change`` of every key whose rows differ: inserted, deleted or updated.
 
-    Both states are dealt by key once.  Nulls are equal, and where a key is
-    repeated its rows are compared together, whatever their order.
+    Both states are dealt by key once, with a hash in place of the other
+    columns.  Nulls are equal, and where a key is repeated its rows are
+    compared together, whatever their order.
     """
     spec = TABLES[name]
-    sides = [df.select(*spec.columns, F.lit(side).alias("_side")) for df, side in ((before, -1), (after, 1))]
-    rows = sides[0].union(sides[1]).repartition(*spec.key).groupBy(*spec.columns).agg(
+    rest = [c for c in spec.columns if c not in spec.key]
+    # A hash passes over nulls, so it also covers where they are.
+    content = F.xxhash64(*rest, *map(F.isnull, rest)).alias("_content")
+    sides = [df.select(*spec.key, content, F.lit(side).alias("_side")) for df, side in ((before, -1), (after, 1))]
+    rows = sides[0].union(sides[1]).repartition(*spec.key).groupBy(*spec.key, "_content").agg(
         F.sum("_side").alias("_more"), F.min("_side").alias("_least"), F.max("_side").alias("_most"))
     keys = rows.groupBy(*spec.key).agg(F.max(F.abs("_more")).alias("_more"), F.min("_least").alias("_least"), F.max("_most").alias("_most"))
     id2 = F.col(spec.id2) if spec.id2 else F.lit(None)

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from rentwise.operators.quality import DependencyError, violating_rows
+from rentwise.operators.quality import DependencyError, broken_rules, violating_rows
 from rentwise.plans import checks, onboarding, successive
 from rentwise.sources.tables import TABLES, Catalog
 from tests.conftest import data_dir
@@ -92,6 +92,32 @@ def test_changed_rows_compare_every_column(spark):
     assert got == {2: "updated", 3: "deleted", 4: "inserted", 5: "updated"}
 
 
+def test_changed_rows_see_a_value_move_next_to_a_null(spark):
+    """Made-up copies whose only value moves from one column to the next."""
+    schema = TABLES["inventory"].schema
+    before, after = (spark.createDataFrame([row], schema) for row in ((1, 7, None, None), (1, None, 7, None)))
+    assert [tuple(r) for r in onboarding.changed_rows("inventory", before, after).collect()] == [("inventory", 1, None, "updated")]
+
+
+def test_a_row_is_not_shuffled_to_look_for_its_parents(spark, scratch_dir):
+    """Made-up copies of many films at many shops, too many to send to every task; one film is missing."""
+    ids = spark.range(20_000)
+    ids.select(F.col("id").alias("film_id")).write.parquet(f"{scratch_dir}/films")
+    ids.select(F.col("id").alias("store_id")).write.parquet(f"{scratch_dir}/stores")
+    ids.select(F.col("id").alias("inventory_id"), (F.col("id") + 1).alias("film_id"), F.col("id").alias("store_id"),
+               F.lit(None).cast("timestamp_ntz").alias("last_update")).write.parquet(f"{scratch_dir}/inventory")
+    films, stores, copies = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("films", "stores", "inventory"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, 20_000)
+    try:
+        checked = broken_rules("inventory", copies, {"films": films, "stores": stores})
+        orphans = checked.where(F.exists("_broken", lambda b: b["constraint"] == "foreign_key"))
+        assert [r["inventory_id"] for r in orphans.collect()] == [19_999]
+        assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_a_run_does_not_differ_from_itself(spark):
     rows = spark.createDataFrame([(1,), (2,)], "id long")
     from rentwise.operators.golden import RECORD_FIELDS
