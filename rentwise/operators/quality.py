@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.email import email_is_valid
@@ -273,15 +273,25 @@ def repeated_natural_keys(rentals: DataFrame) -> DataFrame:
 
 
 def row_violations(name: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per distinct stored row of a table and constraint it breaks, keys included."""
-    rows = tables[name].groupBy(*tables[name].columns).agg(F.count(F.lit(1)).alias("_copies"))
-    found = broken_rules(name, rows, tables)
-    keys = [("primary", list(TABLES[name].key))] + ([("natural", list(NATURAL_RENTAL_KEY))] if name == "rentals" else [])
-    for constraint, key in keys:
-        repeated = tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("_held")).where("_held > 1").select(
-            *key, F.array(F.struct(F.lit(constraint), F.lit(None).cast("string"))).cast(_BROKEN).alias("_repeated"))
-        found = found.join(repeated, key, "left").withColumn(
-            "_broken", F.concat("_broken", F.coalesce("_repeated", F.array().cast(_BROKEN)))).drop("_repeated")
+    """One row per distinct stored row of a table and constraint it breaks, keys included.
+
+    Rows are brought together by primary key once, in parts of bounded size;
+    copies and repeated keys are counted there.
+    """
+    table, key = tables[name], list(TABLES[name].key)
+    rows = in_bounded_parts(table, *key).groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    found = broken_rules(name, rows, tables, table)
+
+    def also(test: Column, constraint: str) -> Column:
+        repeated = F.array(F.struct(F.lit(constraint), F.lit(None).cast("string"))).cast(_BROKEN)
+        return F.concat("_broken", F.when(test, repeated).otherwise(F.array().cast(_BROKEN)))
+
+    whole_key = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in key))
+    held = F.sum("_copies").over(Window.partitionBy(*key))
+    found = found.withColumn("_held", held).withColumn("_broken", also(whole_key & (F.col("_held") > 1), "primary"))
+    if name == "rentals":
+        found = found.join(repeated_natural_keys(table), list(NATURAL_RENTAL_KEY), "left").withColumn(
+            "_broken", also(F.col("_first").isNotNull(), "natural"))
     version = F.col("last_update") if name == "rentals" else F.lit(None)
     return found.select(F.lit(name).alias("table"), _id(name), _id2(name), version.cast("timestamp_ntz").alias("version"),
                         F.col("_copies").alias("copies"), F.inline("_broken")).select(

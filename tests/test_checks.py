@@ -49,3 +49,19 @@ def test_violation_counts_of_every_table(spark, folder):
         got = quality.violating_rows(name, tables).agg(
             F.count(F.lit(1)), F.count_if("_violates")).first()
         assert (got[0], got[1]) == want[name], name
+
+
+def test_violations_are_counted_in_more_tasks_for_larger_tables(spark, monkeypatch):
+    from rentwise.operators import quality
+    tables = checks.source_tables(spark, data_dir("odd"))
+    want = sorted(map(str, quality.row_violations("renters", tables).collect()))
+    asked = []
+
+    def small_parts(df, *keys):
+        asked.append(keys)
+        return in_bounded_parts(df, *keys, part_bytes=2_000)
+
+    in_bounded_parts = quality.in_bounded_parts
+    monkeypatch.setattr(quality, "in_bounded_parts", small_parts)
+    assert sorted(map(str, quality.row_violations("renters", tables).collect())) == want
+    assert asked == [("customer_id",)]
