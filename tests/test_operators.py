@@ -106,6 +106,13 @@ def test_favourite_actor_merges_namesakes_and_counts_rentals(spark):
     assert rows(labels.select("most_recent_film_actor", "most_recent_category")) == [("A B (3)", "A (2)")]
 
 
+def test_favourite_actor_is_counted_in_more_tasks_for_larger_inputs(spark):
+    facts = _facts(spark, [(1, 9, T(2024, 1, 1), 1, "A", "X", "S", 2001)])
+    cast = spark.createDataFrame([(1, 10, "A", "B")], "film_id long, actor_id long, first_name string, last_name string")
+    plan = ranking.favourite_actor(facts, cast)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
+
+
 @pytest.mark.parametrize("split_rows", [10**9, 50, 3])
 def test_recency_rank_matches_brute_force_under_skew(spark, split_rows):
     rng = np.random.default_rng(5)
