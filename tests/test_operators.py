@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 from decimal import Decimal
 
@@ -427,6 +428,22 @@ def test_favourites_of_busy_customers_are_counted_alike(spark):
     assert rows(singly.select(*together.columns), "customer_id") == rows(together, "customer_id")
 
 
+def test_favourites_are_expanded_in_more_tasks_for_larger_inputs(spark, scratch_dir, monkeypatch):
+    # Made-up rentals of 500 customers.
+    spark.range(5000).selectExpr(
+        "id % 500 AS customer_id", "id % 7 AS film_id", "concat('store ', id % 3) AS store", "'Drama' AS category", "concat('title ', id % 7) AS title",
+        "2000 AS release_year", "timestamp_ntz'2026-01-01 00:00:00' AS rental_date").write.parquet(f"{scratch_dir}/facts")
+    facts = spark.read.parquet(f"{scratch_dir}/facts")
+    cast = spark.createDataFrame([(1, "Ann", "A")], "film_id long, first_name string, last_name string")
+    monkeypatch.setattr(ranking, "EXPANDED_PART_BYTES", dimensions.input_bytes(facts) // 20)
+    for copies in (None, facts.select(*ranking.COPY_VALUES).distinct()):
+        labels = ranking.favourite_labels(facts, cast, copies=copies)
+        plan = labels._jdf.queryExecution().executedPlan().toString()
+        parts = [int(n) for n in re.findall(r"hashpartitioning\(customer_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)]
+        assert parts and min(parts) >= 20
+        assert labels.count() == 500
+
+
 def test_shared_facts_of_a_customer_lie_together(spark, scratch_dir):
     # Made-up rentals of 40 customers; every customer's are spread over all input partitions.
     current = spark.range(0, 4000, 1, 8).selectExpr(
