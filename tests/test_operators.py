@@ -410,7 +410,7 @@ def test_staged_changes_conform_layout(spark):
     assert spark.sql("SELECT city_id FROM coordinate_changes").first()[0] == 2
 
 
-def test_favourites_of_busy_customers_are_counted_alike(spark):
+def test_favourites_of_busy_customers_are_counted_alike(spark, monkeypatch):
     # Made-up rentals: customer 1 is busy; film 3 has no cast, one rental has no known film.
     facts = spark.createDataFrame(
         [(1, i % 4 or None, f"store {i % 3}", f"category {i % 2}", f"title {i % 4}", 2000 + i % 3, T(2026, 1, 1 + i % 20)) for i in range(40)]
@@ -422,6 +422,13 @@ def test_favourites_of_busy_customers_are_counted_alike(spark):
     copies = facts.where("film_id is not null").select(*ranking.COPY_VALUES).union(facts.select(*ranking.COPY_VALUES))
     looked_up = ranking.favourite_labels(facts, cast, copies=copies)
     assert rows(looked_up, "customer_id") == rows(together, "customer_id")
+    with monkeypatch.context() as patch:  # a cast too large for every task
+        patch.setattr(dimensions, "input_bytes", lambda df: 10**9)
+        patch.setattr(ranking, "EXPANDED_PART_BYTES", 10**8)
+        large_cast = ranking.favourite_labels(facts, cast, busy_rows=10, copies=copies)
+        plan = large_cast._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"hashpartitioning\(customer_id#\d+L, kind#\d+, value#", plan)) == 1  # only busy customers' values move
+        assert rows(large_cast, "customer_id") == rows(together, "customer_id")
     singly = ranking.favourite_store(facts)
     for one in (ranking.favourite_categories(facts), ranking.favourite_title(facts), ranking.favourite_actor(facts, cast), ranking.favourite_year(facts)):
         singly = singly.drop("rental_count").join(one.drop("rental_count"), "customer_id")
